@@ -71,10 +71,12 @@ def revision_audit(flights: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataF
     """Flights with two or more distinct records: version count, first and latest receipt time,
     and the arrival delay and cancelled flag of the first and latest record.
 
-    The rows are hash-partitioned by flight key once; dropping identical copies and grouping by
-    flight then both run on that partitioning without another shuffle.
+    Identical copies are dropped first, with a partial aggregation on each task, and the
+    versions are then grouped by flight, again partially aggregated before the shuffle. Each
+    task reduces its share of a flight to one row before anything moves, so a flight delivered
+    or revised very many times never lands whole on one task.
     """
-    distinct = flights.repartition(*key).dropDuplicates()
+    distinct = flights.dropDuplicates()
     audit = distinct.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("RECEIVED_AT").alias("first_received_at"),
