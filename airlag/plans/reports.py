@@ -518,3 +518,77 @@ def report_long_table(spark: SparkSession, sf_dir: str, out_dir: str | None = No
     out = out_dir or job_dir(spark, "report_long_table", sf_dir)
     departure, arrival = shared_reports(read_flight_legs(spark, sf_dir), f"{out}/totals")
     return long_table(departure, arrival)
+
+
+# ---------------------------------------------------------------------------------------------
+# Further breakdowns
+
+# Cancellation codes: A carrier, B weather, C air system, D security.
+CANCELLATION_CODES = {"A": "carrier", "B": "weather", "C": "nas", "D": "security"}
+
+CANCELLATION_CODE_BREAKDOWN_SQL = """
+SELECT MONTH, OP_UNIQUE_CARRIER, count(*) AS n_rows,
+       count(*) FILTER (WHERE CANCELLED = 1) AS n_cancelled,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'A') AS n_carrier,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'B') AS n_weather,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'C') AS n_nas,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'D') AS n_security,
+       count(*) FILTER (WHERE CANCELLED = 1 AND (CANCELLATION_CODE IS NULL
+                        OR CANCELLATION_CODE NOT IN ('A', 'B', 'C', 'D'))) AS n_unknown,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'A') / count(*) * 100 AS carrier_rate,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'B') / count(*) * 100 AS weather_rate,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'C') / count(*) * 100 AS nas_rate,
+       count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'D') / count(*) * 100 AS security_rate
+FROM flight_legs GROUP BY MONTH, OP_UNIQUE_CARRIER
+"""
+
+
+def cancellation_codes(flights: DataFrame) -> DataFrame:
+    """Per (month, carrier): rows, cancelled flights, cancelled flights by cause code, and each
+    cause's cancellations as a percentage of all the group's flights."""
+    cancelled = is_cancelled()
+    code = F.col("CANCELLATION_CODE")
+    counts = [F.count_if(cancelled & (code == c)).alias(f"n_{name}") for c, name in CANCELLATION_CODES.items()]
+    unknown = F.count_if(cancelled & (code.isNull() | ~code.isin(list(CANCELLATION_CODES)))).alias("n_unknown")
+    totals = flights.groupBy(*MONTH_CARRIER).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(cancelled).alias("n_cancelled"), *counts, unknown)
+    rates = [(F.col(f"n_{name}") / F.col("n_rows") * 100).alias(f"{name}_rate") for name in CANCELLATION_CODES.values()]
+    return totals.select("*", *rates)
+
+
+def cancellation_code_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cancelled flights per month and carrier split by cancellation cause, to explain the
+    cancellation rate of the monthly departure report."""
+    return cancellation_codes(read_flight_legs(spark, sf_dir))
+
+
+ROUTE_DELAY_RANKING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY arr_delay_mean DESC NULLS LAST, ORIGIN, DEST) AS INTEGER) AS position,
+       ORIGIN, DEST, n_completed, arr_delay_mean
+FROM (SELECT ORIGIN, DEST, count(*) AS n_completed, avg(ARR_DELAY) AS arr_delay_mean
+      FROM flight_legs WHERE CANCELLED IS DISTINCT FROM 1 AND DIVERTED IS DISTINCT FROM 1
+      GROUP BY ORIGIN, DEST HAVING count(*) > 100)
+ORDER BY arr_delay_mean DESC NULLS LAST, ORIGIN, DEST LIMIT 10
+"""
+
+
+def route_delays(flights: DataFrame, k: int = DEFAULT_TOP_K, min_flights: int = 100) -> DataFrame:
+    """The k routes (origin, destination) with the worst mean arrival delay over completed
+    flights, among routes with more than `min_flights` completed flights, numbered by rank.
+
+    A hub airport's many routes are aggregated partially on each task before the shuffle; the
+    ranking then runs over one row per route in a top-k.
+    """
+    completed = flights.where(is_completed())
+    per_route = completed.groupBy("ORIGIN", "DEST").agg(
+        F.count(F.lit(1)).alias("n_completed"), F.avg("ARR_DELAY").alias("arr_delay_mean"))
+    kept = per_route.where(F.col("n_completed") > min_flights)
+    order = [F.col("arr_delay_mean").desc_nulls_last(), F.col("ORIGIN").asc_nulls_last(), F.col("DEST").asc_nulls_last()]
+    top = kept.orderBy(*order).limit(k)
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("position", "ORIGIN", "DEST", "n_completed", "arr_delay_mean")
+
+
+def route_delay_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten routes with the worst mean arrival delay over completed flights."""
+    return route_delays(read_flight_legs(spark, sf_dir))

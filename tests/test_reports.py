@@ -27,6 +27,8 @@ CASES = [
     ("preview_report_rows", R.PREVIEW_REPORT_ROWS_SQL, True),
     ("report_csv_roundtrip", R.REPORT_CSV_ROUNDTRIP_SQL, True),
     ("report_long_table", R.REPORT_LONG_TABLE_SQL, False),
+    ("cancellation_code_breakdown", R.CANCELLATION_CODE_BREAKDOWN_SQL, False),
+    ("route_delay_ranking", R.ROUTE_DELAY_RANKING_SQL, True),
 ]
 
 
