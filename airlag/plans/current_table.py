@@ -65,12 +65,17 @@ def merge_into_current(spark: SparkSession, root: str, updates: DataFrame,
     any order give the same table.
     """
     versions = committed_versions(spark, root)
-    current = None if not versions else scan_parquet(spark, version_path(root, versions[-1]), updates.schema)
-    if current is None:
-        merged = latest_per_key(updates, key, order)
-    else:
-        n_keys = updates.select(*key).distinct().count()
-        merged = merge_latest(current, updates, key, order, broadcast_keys=n_keys <= BROADCAST_KEY_LIMIT)
     new_version = (versions[-1] if versions else 0) + 1
-    sink_parquet(merged, version_path(root, new_version))
+    if not versions:
+        sink_parquet(latest_per_key(updates, key, order), version_path(root, new_version))
+        return new_version
+    current = scan_parquet(spark, version_path(root, versions[-1]), updates.schema)
+    # The newest update per key is used twice (to count keys, then to merge), so it is kept.
+    newest = latest_per_key(updates, key, order).persist()
+    try:
+        small = newest.count() <= BROADCAST_KEY_LIMIT
+        merged = merge_latest(current, newest, key, order, broadcast_keys=small)
+        sink_parquet(merged, version_path(root, new_version))
+    finally:
+        newest.unpersist()
     return new_version
