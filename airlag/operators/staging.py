@@ -79,8 +79,12 @@ def fields_by_position(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return parsed.select(*picked, *extra)
 
 
-def stage_report_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+def stage_report_lines(lines: DataFrame, header: str | None = None, headers_dropped: bool = False) -> DataFrame:
     """Raw report lines to typed staged flights by field position: header, blank and
-    open-quote lines dropped, repeated lines kept, bad text giving NULL."""
-    kept = drop_unsplittable_lines(drop_header_lines(lines, header=header))
-    return type_staged(fields_by_position(kept))
+    open-quote lines dropped, repeated lines kept, bad text giving NULL.
+
+    The header is `header` when given, else line 1 of each file (`line_no` = 1); pass
+    `headers_dropped` when the caller already removed header lines.
+    """
+    without_headers = lines if headers_dropped else drop_header_lines(lines, header=header)
+    return type_staged(fields_by_position(drop_unsplittable_lines(without_headers)))

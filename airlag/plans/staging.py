@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlag.operators.staging import report_month_of, stage_report_lines, stage_report_rows
-from airlag.schema import DEFAULT_STAGING_PARTITIONS, REPORT_HEADER, STAGED_COLUMNS, STAGED_SCHEMA
+from airlag.operators.staging import drop_header_lines, report_month_of, stage_report_lines, stage_report_rows
+from airlag.schema import DEFAULT_STAGING_PARTITIONS, STAGED_COLUMNS, STAGED_SCHEMA
 from airlag.session import job_dir
 from airlag.sources.readers import (
+    first_lines,
     read_raw_lines,
     read_raw_reports,
     scan_csv_dir,
@@ -50,10 +51,20 @@ def stage_csv_files(spark: SparkSession, input_path: str, staged_path: str,
 
 def stage_text_files(spark: SparkSession, input_path: str, staged_path: str,
                      partitions: int | None = DEFAULT_STAGING_PARTITIONS,
-                     header: str = REPORT_HEADER) -> DataFrame:
-    """Read the lines of every *.csv file under `input_path`, stage them by position (dropping
-    lines equal to `header` anywhere), save as headerless text, and return the staged table."""
-    write_staged_by_position(scan_text_glob(spark, input_path), staged_path, partitions, header=header)
+                     header: str | None = None) -> DataFrame:
+    """Read the lines of every *.csv file under `input_path`, stage them by position, save as
+    headerless text, and return the staged table.
+
+    Lines equal to a header are dropped wherever they occur. The header is `header` when
+    given, otherwise the first line of each file.
+    """
+    lines = scan_text_glob(spark, input_path)
+    if header is None:
+        kept = drop_header_lines(lines, headers=first_lines(lines).select("_header").distinct())
+        sink_staged_csv(stage_report_lines(kept, header=None, headers_dropped=True), staged_path,
+                        partitions=partitions)
+    else:
+        write_staged_by_position(lines, staged_path, partitions, header=header)
     return scan_staged_csv(spark, staged_path)
 
 

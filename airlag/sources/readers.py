@@ -54,14 +54,27 @@ def scan_csv_dir(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFra
 
 
 def scan_text_glob(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read the lines of every file under `path` that matches `glob`, as (source_file, value)."""
+    """Read the lines of every file under `path` that matches `glob`, as (source_file, value,
+    block_start), where block_start is the byte offset of the split the line was read from."""
     return (
         spark.read.option("pathGlobFilter", glob)
         .text(path)
-        .select(F.col("_metadata.file_name").alias("source_file"), "value")
+        .select(F.col("_metadata.file_name").alias("source_file"), "value",
+                F.col("_metadata.file_block_start").alias("block_start"))
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file read by `scan_text_glob`, as (source_file, _header).
+
+    A file's first line is the first row read from its split that starts at byte 0; rows of a
+    split are numbered in read order, and the smallest number per file is kept. Each task
+    reduces its rows to one per file before the shuffle.
+    """
+    numbered = lines.where(F.col("block_start") == 0).withColumn("_pos", F.monotonically_increasing_id())
+    return numbered.groupBy("source_file").agg(F.min_by("value", "_pos").alias("_header"))
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

@@ -164,3 +164,21 @@ def test_staging_does_not_depend_on_partitioning(spark, odd, scratch):
     ra = sorted(map(str, spark.read.csv(f"{scratch}/a").collect()))
     rb = sorted(map(str, spark.read.csv(f"{scratch}/b").collect()))
     assert ra == rb
+
+
+def test_text_files_use_each_files_first_line_as_header(spark, scratch):
+    # made-up files whose header differs from the standard names; the files are split into
+    # several read blocks so the first line must be found in the block that starts the file
+    raw = f"{scratch}/raw"
+    header = [c.lower() for c in REPORT_COLUMNS]
+    rows = [_row(str(1 + i % 3), "AA", f"{i}.00") for i in range(200)]
+    _write_csv(raw, "ontime_2029_01_000.csv", header, rows[:100] + [",".join(header)] + rows[100:])
+    _write_csv(raw, "ontime_2029_02_000.csv", header, rows[:50])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        staged = S.stage_text_files(spark, raw, f"{scratch}/staged", partitions=3)
+        got = sorted(r.DEP_DELAY for r in staged.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted([float(i) for i in range(200)] + [float(i) for i in range(50)])

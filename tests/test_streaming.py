@@ -60,9 +60,11 @@ def _two_runs(spark, landing, land_rest, run, out):
 
 def test_stream_reports_equal_batch_reports(spark, odd, flights_landing, scratch):
     landing, land_rest = flights_landing
-    run_all = lambda s, out: (J.run_monthly_departure_stats(s, f"{out}/m"),
-                              J.run_top_delayed_carriers(s, f"{out}/t"),
-                              J.run_flight_status_counts(s, f"{out}/s"))
+    def run_all(stream, out):
+        J.run_monthly_departure_stats(stream, f"{out}/m")
+        J.run_top_delayed_carriers(stream, f"{out}/t")
+        J.run_flight_status_counts(stream, f"{out}/s")
+
     out = f"{scratch}/out"
     _two_runs(spark, landing, land_rest, run_all, out)
     flights = read_flight_legs(spark, odd)
@@ -74,8 +76,10 @@ def test_stream_reports_equal_batch_reports(spark, odd, flights_landing, scratch
 def test_stream_upsert_and_dedupe_equal_batch(spark, odd, flights_landing, scratch):
     landing, land_rest = flights_landing
     out = f"{scratch}/out"
-    run_both = lambda s, o: (J.run_current_flight_legs(s, f"{o}/c"),
-                             J.run_dedupe_flight_legs(s, f"{o}/d"))
+    def run_both(stream, o):
+        J.run_current_flight_legs(stream, f"{o}/c")
+        J.run_dedupe_flight_legs(stream, f"{o}/d")
+
     _two_runs(spark, landing, land_rest, run_both, out)
     flights = read_flight_legs(spark, odd)
     from airlag.plans.current_table import read_current
