@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.schema import FLIGHT_KEY
@@ -26,16 +26,16 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> DataFrame:
     """One row per key: the row with the greatest `order`, copied whole (NULLs included).
 
-    The maximum of a struct led by `order` picks the newest row in one aggregation with a
-    partial step before the shuffle, so a flight's many copies never travel together; the
-    remaining columns only break ties between identical copies.
+    Planned as a row_number() = 1 window: before the shuffle each task keeps only the newest
+    row of every key it holds (a partial window group limit), so a flight's many copies or
+    revisions never travel together; after the shuffle the newest of those survivors wins.
+    The remaining columns break ties between identical copies, which keeps the choice
+    deterministic.
     """
     rest = [c for c in df.columns if c not in key and c != order]
-    newest = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_newest")
-    return df.groupBy(*key).agg(newest).select(
-        *[F.col(c) for c in df.columns if c in key],
-        *[F.col(f"_newest.{c}").alias(c) for c in df.columns if c not in key],
-    ).select(*df.columns)
+    newest_first = Window.partitionBy(*key).orderBy(
+        F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest])
+    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:

@@ -35,12 +35,14 @@ def test_top_k_uses_take_ordered_and_one_shuffle(spark, sf001):
     assert "TAIL_NUM" not in re.search(r"ReadSchema: (.*)", text).group(1)
 
 
-def test_versions_aggregate_partially_before_one_shuffle(spark, sf001):
+def test_versions_reduce_on_each_task_before_one_shuffle(spark, sf001):
     flights = read_flight_legs(spark, sf001)
-    for df in (dedupe_rows(flights), latest_per_key(flights)):
-        text = plan(df)
-        assert text.count("Exchange (") == 1
-        assert "partial_max" in text or text.count("HashAggregate (") == 2
+    dedupe = plan(dedupe_rows(flights))
+    assert dedupe.count("Exchange (") == 1 and dedupe.count("HashAggregate (") == 2
+    latest = plan(latest_per_key(flights))
+    assert latest.count("Exchange (") == 1
+    limits = re.findall(r"WindowGroupLimit \(\d+\)", latest)
+    assert len(limits) == 2  # a partial limit on each map task, a final one after the shuffle
 
 
 def test_no_python_evaluation_in_any_report_plan(spark, sf001):
