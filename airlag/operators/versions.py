@@ -71,13 +71,14 @@ def revision_audit(flights: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataF
     """Flights with two or more distinct records: version count, first and latest receipt time,
     and the arrival delay and cancelled flag of the first and latest record.
 
-    Identical copies are dropped first, with a partial aggregation on each task, and the
-    versions are then grouped by flight, again partially aggregated before the shuffle. Each
-    task reduces its share of a flight to one row before anything moves, so a flight delivered
-    or revised very many times never lands whole on one task.
+    Records of one flight with the same receipt time are identical copies, so a flight's
+    versions are its distinct (receipt time, arrival delay, cancelled flag) rows. Only those
+    columns and the key are deduplicated and shuffled; each task drops its copies before the
+    shuffle, and the per-flight summary is again aggregated on each task first, so a flight
+    delivered or revised very many times never lands whole on one task.
     """
-    distinct = flights.dropDuplicates()
-    audit = distinct.groupBy(*key).agg(
+    versions = flights.select(*key, "RECEIVED_AT", "ARR_DELAY", "CANCELLED").dropDuplicates()
+    audit = versions.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("RECEIVED_AT").alias("first_received_at"),
         F.max("RECEIVED_AT").alias("last_received_at"),
