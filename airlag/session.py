@@ -21,10 +21,10 @@ PACKAGE_FOLDER = "airlag"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
