@@ -127,3 +127,20 @@ def test_preview_and_layout(spark):
     assert [(r.MONTH, r.OP_UNIQUE_CARRIER) for r in first] == [(1, "AA"), (1, "DL")]
     summary = layout_summary(spread_rows(flights, 4)).first()
     assert summary.n_rows == len(EDGE_ROWS) and summary.n_partitions == 4
+
+
+def test_written_reports_read_back_exactly_with_infinities(spark, scratch):
+    from airlag.plans.reports import write_arrival_report, write_departure_report
+
+    flights = _edge(spark)
+    for profile in ("reported", "operated"):
+        report = departure_stats(flights, None, profile)
+        back = write_departure_report(report, f"{scratch}/q1-{profile}", profile)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+        top = top_delayed_carriers(flights, profile=profile, min_flights=0)
+        back = write_arrival_report(top, f"{scratch}/q2-{profile}", profile)
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in top.collect()]
+    inf_row = [r for r in write_departure_report(departure_stats(flights, None, "operated"),
+                                                 f"{scratch}/again", "operated").collect()
+               if r.OP_UNIQUE_CARRIER == "DL" and r.MONTH == 1][0]
+    assert inf_row.dep_delay_min == math.inf and inf_row.dep_delay_max == -math.inf

@@ -68,3 +68,22 @@ def test_merge_never_lets_an_older_record_win(spark):
     for broadcast in (False, True):
         merged = _rows(merge_latest(stored, older, broadcast_keys=broadcast).select("OP_CARRIER_FL_NUM", "ARR_DELAY"))
         assert merged == [(1, 30.0), (2, None)]
+
+
+def test_interrupted_merge_is_invisible_and_rerun_replaces_it(spark, odd, scratch):
+    from airlag.plans.current_table import committed_versions, version_path
+
+    flights = read_flight_legs(spark, odd)
+    root = f"{scratch}/current"
+    assert merge_into_current(spark, root, flights) == 1
+    # a merge that stopped while writing snapshot 2 left files but no commit marker
+    flights.limit(5).write.parquet(version_path(root, 2))
+    import os
+
+    os.remove(os.path.join(version_path(root, 2), "_SUCCESS"))
+    assert committed_versions(spark, root) == [1]
+    assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
+    # the rerun writes snapshot 2 again from the same inputs
+    assert merge_into_current(spark, root, flights) == 2
+    assert committed_versions(spark, root) == [1, 2]
+    assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
