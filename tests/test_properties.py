@@ -104,3 +104,18 @@ def test_staged_text_sink_can_refuse_an_existing_path(spark, scratch):
     sink_staged_csv(df, f"{scratch}/t", partitions=1)  # replaced by default
     with pytest.raises(Exception):
         sink_staged_csv(df, f"{scratch}/t", mode="errorifexists", partitions=1)
+
+
+def test_cli_runs_any_job_and_streams_a_landing_folder(spark, odd, scratch):
+    import pyarrow.parquet as pq
+
+    assert cli.main(["run", "flight_status_counts", "--input", odd, "--output", f"{scratch}/counts"]) == 0
+    assert cli.main(["run", "dedupe_flight_legs", "--input", odd, "--output", f"{scratch}/dedupe"]) == 0
+    counts = spark.read.parquet(f"{scratch}/counts")
+    assert counts.agg({"n_rows": "sum"}).first()[0] == spark.read.parquet(f"{odd}/flight_legs.parquet").count()
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(f"{odd}/flight_legs.parquet"), f"{landing}/part-0.parquet")
+    assert cli.main(["stream", "status", "--landing", landing, "--output", f"{scratch}/stream"]) == 0
+    streamed = spark.read.parquet(f"{scratch}/stream/report")
+    assert _rows(streamed.select(*counts.columns)) == _rows(counts)
