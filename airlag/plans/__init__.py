@@ -1,2 +1,2 @@
 """Jobs: each reads the input tables from a folder, composes operators, writes its outputs
-and returns its result as a DataFrame. Reference SQL beside a job states its result for tests."""
+and returns its result as a DataFrame. SQL beside a job states its result for tests."""

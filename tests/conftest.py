@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test table folders and a DuckDB connection."""
+"""Shared fixtures: one local Spark session, the test table folders and a scratch folder per test."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, on the sf0.01 tables and on the odd-rows tables."""
+"""Report jobs against their specification SQL, on the sf0.01 tables and on the odd-rows tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Staging and raw-data checks: jobs against reference SQL or a line-by-line Python parse."""
+"""Staging and raw-data checks: jobs against their specification SQL or a line-by-line Python parse."""
 
 from __future__ import annotations
 

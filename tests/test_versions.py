@@ -1,4 +1,4 @@
-"""Repeated and revised flight records: jobs against reference SQL, and merge laws."""
+"""Repeated and revised flight records: jobs against their specification SQL, and merge laws."""
 
 from __future__ import annotations
 
