@@ -1,9 +1,9 @@
 """The departure and arrival-delay reports, under either counting rule set.
 
 `reported` follows the published reports: every delivered row counts, flags and delays are
-summed as given, and an empty denominator gives NULL. `operated` follows the second
-implementation: a flight is cancelled, diverted or completed; delays count only for the
-statuses that have them, and empty groups get fixed fallbacks (0.0, +inf, -inf).
+summed as given, and an empty denominator gives NULL. `operated` counts by flight status: a
+flight is cancelled, diverted or completed; delays count only for the statuses that have
+them, and empty groups get fixed fallbacks (0.0, +inf, -inf).
 """
 
 from __future__ import annotations

@@ -104,8 +104,8 @@ LONG_TABLE_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-# The two counting rule sets: "reported" follows the published reports, "operated" the second
-# implementation, which separates flights by status before it counts them.
+# The two counting rule sets: "reported" follows the published reports, "operated" separates
+# flights by status (cancelled, diverted, completed) before it counts them.
 REPORTED = "reported"
 OPERATED = "operated"
 PROFILES = (REPORTED, OPERATED)
