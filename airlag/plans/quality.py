@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlag.operators import quality as Q
+from airlag.operators.aggregates import count_rows
 from airlag.operators.staging import type_staged, fields_by_position
 from airlag.schema import FLIGHT_LEG_COLUMNS, FLIGHT_LEG_SCHEMA, STAGED_COLUMNS
 from airlag.session import job_dir
@@ -130,11 +131,8 @@ INPUT_TABLES = ("flight_legs", "ontime_reports", "ontime_lines")
 def count_flight_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of each input table, as the load check before the reports run. Parquet answers
     the counts from file footers."""
-    counts = [
-        read_table(spark, sf_dir, t).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(t).alias("table_name"), "n_rows")
-        for t in INPUT_TABLES
-    ]
+    counts = [count_rows(read_table(spark, sf_dir, t)).select(F.lit(t).alias("table_name"), "n_rows")
+              for t in INPUT_TABLES]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
