@@ -44,7 +44,7 @@ JOBS = {
                    "profile_gap_monthly_stats", "profile_gap_carrier_ranking", "monthly_metric_series",
                    "arrival_delay_ranking", "delay_cause_breakdown", "preview_report_rows",
                    "report_csv_roundtrip", "report_long_table", "cancellation_code_breakdown",
-                   "route_delay_ranking"]),
+                   "route_delay_ranking", "airport_departure_delay", "carrier_month_over_month"]),
         (sketches, ["approx_dep_delay_quantiles", "approx_arr_delay_quantiles", "approx_distinct_tails"]),
         (versions, ["dedupe_flight_legs", "current_flight_legs", "merge_flight_revisions",
                     "monthly_departure_stats_current", "top_delayed_carriers_current", "late_receipt_summary",

@@ -592,3 +592,55 @@ def route_delays(flights: DataFrame, k: int = DEFAULT_TOP_K, min_flights: int =
 def route_delay_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten routes with the worst mean arrival delay over completed flights."""
     return route_delays(read_flight_legs(spark, sf_dir))
+
+
+AIRPORT_DEPARTURE_DELAY_SQL = """
+SELECT ORIGIN, MONTH, n_departures, dep_delay_mean, cancellation_rate,
+       n_departures / sum(n_departures) OVER (PARTITION BY MONTH) AS departure_share
+FROM (SELECT ORIGIN, MONTH, count(*) AS n_departures, avg(DEP_DELAY) AS dep_delay_mean,
+             sum(CANCELLED) / count(*) * 100 AS cancellation_rate
+      FROM flight_legs GROUP BY ORIGIN, MONTH)
+"""
+
+
+def airport_departures(flights: DataFrame) -> DataFrame:
+    """Per origin airport and month: departures, mean departure delay, cancellation rate
+    (published rules) and the airport's share of the month's departures.
+
+    A hub with a tenth of all departures is aggregated partially on each task; the share is a
+    window over the per-airport rows of each month, a few hundred rows.
+    """
+    per_airport = flights.groupBy("ORIGIN", "MONTH").agg(
+        F.count(F.lit(1)).alias("n_departures"),
+        F.avg("DEP_DELAY").alias("dep_delay_mean"),
+        (F.sum("CANCELLED") / F.count(F.lit(1)) * 100).alias("cancellation_rate"),
+    )
+    month = Window.partitionBy("MONTH")
+    return per_airport.withColumn("departure_share", F.col("n_departures") / F.sum("n_departures").over(month))
+
+
+def airport_departure_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Departure delay and cancellation rate per origin airport and month, with each airport's
+    share of the month's departures."""
+    return airport_departures(read_flight_legs(spark, sf_dir))
+
+
+CARRIER_MONTH_OVER_MONTH_SQL = f"""
+SELECT MONTH, OP_UNIQUE_CARRIER, arr_delay_mean,
+       lag(arr_delay_mean) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY MONTH) AS previous_arr_delay_mean,
+       arr_delay_mean - lag(arr_delay_mean) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY MONTH) AS change
+FROM ({MONTHLY_CARRIER_DELAY_MEANS_SQL}) WHERE MONTH IS NOT NULL
+"""
+
+
+def carrier_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each carrier's mean arrival delay per month (published rules) and its change from the
+    carrier's previous reported month, for a trend chart. Rows with no month are left out."""
+    flights = read_flight_legs(spark, sf_dir).where(F.col("MONTH").isNotNull())
+    means = arrival_means(flights, REPORTED, MONTH_CARRIER)
+    previous = F.lag("arr_delay_mean").over(Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("MONTH"))
+    return means.select(
+        "MONTH", "OP_UNIQUE_CARRIER", "arr_delay_mean",
+        previous.alias("previous_arr_delay_mean"),
+        (F.col("arr_delay_mean") - previous).alias("change"),
+    )

@@ -29,6 +29,8 @@ CASES = [
     ("report_long_table", R.REPORT_LONG_TABLE_SQL, False),
     ("cancellation_code_breakdown", R.CANCELLATION_CODE_BREAKDOWN_SQL, False),
     ("route_delay_ranking", R.ROUTE_DELAY_RANKING_SQL, True),
+    ("airport_departure_delay", R.AIRPORT_DEPARTURE_DELAY_SQL, False),
+    ("carrier_month_over_month", R.CARRIER_MONTH_OVER_MONTH_SQL, False),
 ]
 
 
