@@ -13,14 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlag.operators.joins import fits_broadcast
 from airlag.operators.versions import latest_per_key, merge_latest
 from airlag.schema import FLIGHT_KEY, FLIGHT_LEG_SCHEMA
 from airlag.sources.readers import scan_parquet
 from airlag.sources.sinks import sink_parquet
 
-# Update batches with up to this many distinct flight keys are merged with a broadcast of
-# their keys; larger batches shuffle the stored table with the updates.
-BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,10 +68,11 @@ def merge_into_current(spark: SparkSession, root: str, updates: DataFrame,
         sink_parquet(latest_per_key(updates, key, order), version_path(root, new_version))
         return new_version
     current = scan_parquet(spark, version_path(root, versions[-1]), updates.schema)
-    # The newest update per key is used twice (to count keys, then to merge), so it is kept.
+    # The newest update per key is used twice (to measure its keys, then to merge), so it is
+    # kept. Keys within the broadcast limits let stored rows of other flights skip the shuffle.
     newest = latest_per_key(updates, key, order).persist()
     try:
-        small = newest.count() <= BROADCAST_KEY_LIMIT
+        small = fits_broadcast(newest.select(*key))
         merged = merge_latest(current, newest, key, order, broadcast_keys=small)
         sink_parquet(merged, version_path(root, new_version))
     finally:

@@ -144,3 +144,11 @@ def test_written_reports_read_back_exactly_with_infinities(spark, scratch):
                                                  f"{scratch}/again", "operated").collect()
                if r.OP_UNIQUE_CARRIER == "DL" and r.MONTH == 1][0]
     assert inf_row.dep_delay_min == math.inf and inf_row.dep_delay_max == -math.inf
+
+
+def test_broadcast_measurement_bounds_rows_and_bytes(spark):
+    from airlag.operators.joins import estimated_size, fits_broadcast
+
+    df = spark.createDataFrame([("abc", 1), (None, 2), ("x" * 100, None)], "s string, n int")
+    assert estimated_size(df) == (3, 3 + 0 + 100 + 3 * 8)
+    assert fits_broadcast(df) and not fits_broadcast(df, max_bytes=100) and not fits_broadcast(df, max_rows=2)
