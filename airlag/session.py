@@ -37,14 +37,6 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a reliable folder; returns the shared root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return root
-
-
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The output folder of `job` run over the input folder `source`.
 
