@@ -8,8 +8,9 @@ and ORIGIN; the record with the latest RECEIVED_AT is its current version.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.schema import FLIGHT_KEY
@@ -38,14 +39,6 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, order: str =
     return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def merge_latest(current: DataFrame, updates: DataFrame, key: Sequence[str] = FLIGHT_KEY,
                  order: str = "RECEIVED_AT", broadcast_keys: bool = False) -> DataFrame:
     """Merge updates into a table that holds one row per key: a stored row is replaced only by
@@ -59,11 +52,10 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: Sequence[str] = FL
     newest = latest_per_key(updates, key, order)
     if not broadcast_keys:
         return latest_per_key(current.unionByName(newest), key, order)
-    keys = F.broadcast(newest.select(*key).alias("_k"))
-    cur = current.alias("_c")
-    on = _null_safe_on(cur, keys, key)
-    untouched = cur.join(keys, on, "left_anti")
-    touched = cur.join(keys, on, "left_semi")
+    keys = F.broadcast(newest.select(*[F.col(k).alias(f"_key_{k}") for k in key]))
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key])
+    untouched = current.join(keys, on, "left_anti")
+    touched = current.join(keys, on, "left_semi")
     return untouched.unionByName(latest_per_key(touched.unionByName(newest), key, order))
 
 

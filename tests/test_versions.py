@@ -87,3 +87,9 @@ def test_interrupted_merge_is_invisible_and_rerun_replaces_it(spark, odd, scratc
     assert merge_into_current(spark, root, flights) == 2
     assert committed_versions(spark, root) == [1, 2]
     assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
+
+
+def test_merge_of_a_table_with_its_own_rows(spark, odd):
+    current = latest_per_key(read_flight_legs(spark, odd))
+    for broadcast in (False, True):
+        assert _rows(merge_latest(current, current.limit(50), broadcast_keys=broadcast)) == _rows(current)
