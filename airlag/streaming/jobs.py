@@ -8,9 +8,10 @@ files visible exactly once. Reports keep their running totals in the query's sta
 batch. Current-flight upserts merge each batch into the snapshot table, which is idempotent,
 so a batch replayed after a failure changes nothing.
 
-`run(...)` functions take source and output folders and a trigger; the `(spark, sf_dir)`
-functions run them to completion over the tables in `sf_dir` (Trigger.AvailableNow) and
-return the final result.
+The `run_*` functions take any streaming DataFrame (see `airlag.streaming.sources`), an output
+folder and a trigger (default: process what is available, then stop). The `(spark, sf_dir)`
+functions stream the tables in `sf_dir` through them to completion and return the final
+result.
 """
 
 from __future__ import annotations
