@@ -19,9 +19,9 @@ def drop_header_rows(raw: DataFrame) -> DataFrame:
     return raw.where(~F.col("OP_UNIQUE_CARRIER").eqNullSafe(F.lit(HEADER_MARK)))
 
 
-def project_by_name(raw: DataFrame) -> DataFrame:
-    """Keep the 11 staged columns by name, whatever their positions."""
-    return raw.select(*STAGED_COLUMNS)
+def project_by_name(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the 11 staged columns by name, whatever their positions, and the `extra` ones."""
+    return raw.select(*STAGED_COLUMNS, *extra)
 
 
 def type_staged(fields: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -42,7 +42,7 @@ def stage_report_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     Every step is a per-row expression, so staging runs as one map-only stage whatever the
     input size, and gives the same rows for any number of input partitions or files.
     """
-    return type_staged(drop_header_rows(raw), extra)
+    return type_staged(project_by_name(drop_header_rows(raw), extra), extra)
 
 
 def report_month_of(source_file_col: str = "source_file"):
