@@ -15,7 +15,7 @@ from airlag.operators.reports import departure_stats, top_delayed_carriers as to
 from airlag.operators.versions import dedupe_rows, late_receipts, latest_per_key, revision_audit as audit
 from airlag.plans.current_table import merge_into_current, read_current
 from airlag.schema import DEFAULT_CARRIERS, DEFAULT_TOP_K, FLIGHT_LEG_COLUMNS, FLIGHT_LEG_SCHEMA, REPORTED
-from airlag.session import job_dir
+from airlag.session import job_dir, run_dir
 from airlag.sources.readers import read_flight_legs, scan_parquet
 from airlag.sources.sinks import sink_parquet
 
@@ -58,11 +58,11 @@ def merge_flight_revisions(spark: SparkSession, sf_dir: str, out_dir: str | None
     """Load the records received before `cutoff` into a fresh current table, then merge the later
     records into it; returns the table after the merge.
 
-    Each run starts a new table under the output folder, so the initial load is not mixed with
-    an earlier run's snapshots.
+    Without `out_dir` each call starts a new table in a fresh run folder, so the initial load is
+    never mixed with an earlier run's snapshots; with `out_dir` the merges continue the table
+    found there.
     """
-    base = out_dir or job_dir(spark, "merge_flight_revisions", sf_dir)
-    root = f"{base}/run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    root = out_dir or run_dir(spark, "merge_flight_revisions", sf_dir)
     flights = read_flight_legs(spark, sf_dir)
     cut = F.lit(cutoff).cast("timestamp")
     merge_into_current(spark, root, flights.where(F.col("RECEIVED_AT") < cut))

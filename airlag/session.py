@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,10 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     where = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(where.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/{job}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new output folder for one run of `job` over `source`, for jobs that build their output
+    from scratch on every call (a fresh current table, a stream over the whole input)."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job_dir(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"

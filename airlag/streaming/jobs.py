@@ -9,9 +9,10 @@ batch. Current-flight upserts merge each batch into the snapshot table, which is
 so a batch replayed after a failure changes nothing.
 
 The `run_*` functions take any streaming DataFrame (see `airlag.streaming.sources`), an output
-folder and a trigger (default: process what is available, then stop). The `(spark, sf_dir)`
-functions stream the tables in `sf_dir` through them to completion and return the final
-result.
+folder and a trigger (default: process what is available, then stop); run again on the same
+folder, they resume from its checkpoint. The `(spark, sf_dir)` functions stream the whole of a
+table in `sf_dir` through them and return the final result; without `out_dir` each call uses a
+fresh run folder, so it never resumes from a checkpoint another run or version left behind.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from airlag.schema import (
     REPORTED,
     STAGED_SCHEMA,
 )
-from airlag.session import job_dir
+from airlag.session import run_dir
 from airlag.sources.readers import scan_parquet, scan_staged_csv
 from airlag.sources.sinks import sink_parquet
 from airlag.streaming.sources import (
@@ -87,14 +88,14 @@ def run_stage_lines(stream: DataFrame, out_dir: str, header: str = REPORT_HEADER
 
 def stream_stage_reports(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw report rows of `ontime_reports` into the staged Parquet table."""
-    out = out_dir or job_dir(spark, "stream_stage_reports", sf_dir)
+    out = out_dir or run_dir(spark, "stream_stage_reports", sf_dir)
     run_stage_reports(report_row_stream(spark, sf_dir, "ontime_reports.parquet", PARQUET), out)
     return scan_parquet(spark, f"{out}/table", STAGED_SCHEMA)
 
 
 def stream_stage_lines(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw lines of `ontime_lines` into the staged headerless text table."""
-    out = out_dir or job_dir(spark, "stream_stage_lines", sf_dir)
+    out = out_dir or run_dir(spark, "stream_stage_lines", sf_dir)
     run_stage_lines(line_stream(spark, sf_dir, "ontime_lines.parquet", PARQUET), out)
     return scan_staged_csv(spark, f"{out}/table")
 
@@ -149,14 +150,14 @@ def _flights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_monthly_departure_stats(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published monthly departure report for AA and DL, kept up to date over a stream."""
-    out = out_dir or job_dir(spark, "stream_monthly_departure_stats", sf_dir)
+    out = out_dir or run_dir(spark, "stream_monthly_departure_stats", sf_dir)
     run_monthly_departure_stats(_flights(spark, sf_dir), out)
     return scan_parquet(spark, f"{out}/report", DEPARTURE_REPORT_SCHEMA)
 
 
 def stream_top_delayed_carriers(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published top-ten arrival-delay report, kept up to date over a stream."""
-    out = out_dir or job_dir(spark, "stream_top_delayed_carriers", sf_dir)
+    out = out_dir or run_dir(spark, "stream_top_delayed_carriers", sf_dir)
     run_top_delayed_carriers(_flights(spark, sf_dir), out)
     report = scan_parquet(spark, f"{out}/report", ARRIVAL_REPORT_SCHEMA)
     return top_k(report, DEFAULT_TOP_K)
@@ -164,7 +165,7 @@ def stream_top_delayed_carriers(spark: SparkSession, sf_dir: str, out_dir: str |
 
 def stream_flight_status_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Completed, cancelled and diverted counts per month and carrier, kept up to date."""
-    out = out_dir or job_dir(spark, "stream_flight_status_counts", sf_dir)
+    out = out_dir or run_dir(spark, "stream_flight_status_counts", sf_dir)
     run_flight_status_counts(_flights(spark, sf_dir), out)
     return scan_parquet(spark, f"{out}/report").select(*MONTH_CARRIER, *STATUS_TOTALS)
 
@@ -188,7 +189,7 @@ def run_current_flight_legs(stream: DataFrame, out_dir: str, trigger: dict | Non
 
 def stream_current_flight_legs(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the streamed flight records into the current-flight table."""
-    out = out_dir or job_dir(spark, "stream_current_flight_legs", sf_dir)
+    out = out_dir or run_dir(spark, "stream_current_flight_legs", sf_dir)
     run_current_flight_legs(_flights(spark, sf_dir), out)
     current = read_current(spark, f"{out}/current")
     if current is None:
@@ -215,7 +216,7 @@ def run_dedupe_flight_legs(stream: DataFrame, out_dir: str, identity: list[str]
 
 def stream_dedupe_flight_legs(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop flight records delivered twice from the stream of flight records."""
-    out = out_dir or job_dir(spark, "stream_dedupe_flight_legs", sf_dir)
+    out = out_dir or run_dir(spark, "stream_dedupe_flight_legs", sf_dir)
     run_dedupe_flight_legs(_flights(spark, sf_dir), out)
     return scan_parquet(spark, f"{out}/table", FLIGHT_LEG_SCHEMA)
 

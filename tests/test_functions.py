@@ -152,3 +152,14 @@ def test_broadcast_measurement_bounds_rows_and_bytes(spark):
     df = spark.createDataFrame([("abc", 1), (None, 2), ("x" * 100, None)], "s string, n int")
     assert estimated_size(df) == (3, 3 + 0 + 100 + 3 * 8)
     assert fits_broadcast(df) and not fits_broadcast(df, max_bytes=100) and not fits_broadcast(df, max_rows=2)
+
+
+def test_outputs_go_under_the_configured_shared_folder(spark):
+    from airlag.session import job_dir, run_dir, shared_root
+
+    root = shared_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert configured is None or root == configured.rstrip("/")
+    assert job_dir(spark, "x", "/data/a") == job_dir(spark, "x", "/data/a") != job_dir(spark, "x", "/data/b")
+    assert job_dir(spark, "x", "/data/a").startswith(root + "/")
+    assert run_dir(spark, "x", "/data/a") != run_dir(spark, "x", "/data/a")
