@@ -1,17 +1,29 @@
 """A current-flight table kept up to date by merges.
 
-The table lives in a folder of numbered snapshots, `version=000001`, `version=000002`, ...
-Each merge reads the newest complete snapshot, merges the new records into it and writes the
-result as the next snapshot. A snapshot is complete once Spark's job commit has written its
-`_SUCCESS` marker, so readers never see a half-written merge, and a merge that stopped midway
-is simply run again: it rewrites the same next snapshot from the same inputs.
+The table is partitioned by flight month (the month of FL_DATE), so a merge rewrites only the
+months its records touch. A merge runs in two steps, each one Spark job:
+
+1. Stage: the stored rows of the touched months (found by a broadcast semi-join on the month,
+   which lets Spark prune the other partitions at run time) are merged with the new records,
+   and the result is written to a staging table for this batch in the table's folder.
+2. Commit: the touched month partitions of the table are replaced from the staging table
+   (dynamic partition overwrite); the other months stay as they are and readable.
+
+A batch identified by `batch_id` that stopped after staging is committed from its staging copy
+when run again, so a partition lost while being replaced is restored from it; a batch that
+stopped before staging completed is staged again from the same inputs. A staging table is
+removed by the call that made it once its commit has succeeded. In a stream the batch id is
+the micro-batch number, which stays stable across restarts from the same checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airlag.operators.joins import fits_broadcast
 from airlag.operators.versions import latest_per_key, merge_latest
@@ -19,6 +31,7 @@ from airlag.schema import FLIGHT_KEY, FLIGHT_LEG_SCHEMA
 from airlag.sources.readers import scan_parquet
 from airlag.sources.sinks import sink_parquet
 
+PARTITION = "flight_month"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,54 +40,84 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete snapshots under `root`, ascending."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def table_path(root: str) -> str:
+    return f"{root.rstrip('/')}/table"
+
 
+def staging_path(root: str, batch_id: str) -> str:
+    return f"{root.rstrip('/')}/_staging/batch={batch_id}"
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:06d}"
 
+def with_partition(df: DataFrame) -> DataFrame:
+    """Add the flight month partition column, 'YYYY-MM' of FL_DATE."""
+    return df.withColumn(PARTITION, F.date_format("FL_DATE", "yyyy-MM"))
 
-def read_current(spark: SparkSession, root: str, schema=FLIGHT_LEG_SCHEMA) -> DataFrame | None:
-    """The newest complete snapshot, or None before the first load."""
-    versions = committed_versions(spark, root)
-    if not versions:
+
+def _partitioned_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
+
+
+def _read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    if not _exists(spark, table_path(root)):
         return None
-    return scan_parquet(spark, version_path(root, versions[-1]), schema)
+    return scan_parquet(spark, table_path(root), _partitioned_schema(schema))
 
 
-def merge_into_current(spark: SparkSession, root: str, updates: DataFrame,
-                       key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> int:
-    """Merge `updates` into the table at `root` and return the new snapshot number.
+def read_current(spark: SparkSession, root: str, schema: T.StructType = FLIGHT_LEG_SCHEMA) -> DataFrame | None:
+    """The current table, or None before the first merge."""
+    table = _read_table(spark, root, schema)
+    return None if table is None else table.drop(PARTITION)
 
-    A stored flight is replaced only by a record with a greater RECEIVED_AT; unknown flights
-    are inserted. Merging the same records again gives the same rows, and batches merged in
-    any order give the same table.
-    """
-    versions = committed_versions(spark, root)
-    new_version = (versions[-1] if versions else 0) + 1
-    if not versions:
-        sink_parquet(latest_per_key(updates, key, order), version_path(root, new_version))
-        return new_version
-    current = scan_parquet(spark, version_path(root, versions[-1]), updates.schema)
+
+def stage_merge(spark: SparkSession, root: str, updates: DataFrame, batch_id: str,
+                key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> None:
+    """Write the merged rows of every month the updates touch to this batch's staging table."""
+    stored = _read_table(spark, root, updates.schema)
+    if stored is None:
+        sink_parquet(with_partition(latest_per_key(updates, key, order)), staging_path(root, batch_id))
+        return
+    months = F.broadcast(with_partition(updates).select(PARTITION).distinct())
+    touched = stored.join(months, PARTITION, "left_semi").drop(PARTITION)
     # The newest update per key is used twice (to measure its keys, then to merge), so it is
-    # kept. Keys within the broadcast limits let stored rows of other flights skip the shuffle.
+    # kept. Keys within the broadcast limits let the touched months' other flights skip the
+    # shuffle.
     newest = latest_per_key(updates, key, order).persist()
     try:
         small = fits_broadcast(newest.select(*key))
-        merged = merge_latest(current, newest, key, order, broadcast_keys=small)
-        sink_parquet(merged, version_path(root, new_version))
+        merged = merge_latest(touched, newest, key, order, broadcast_keys=small)
+        sink_parquet(with_partition(merged), staging_path(root, batch_id))
     finally:
         newest.unpersist()
-    return new_version
+
+
+def commit_merge(spark: SparkSession, root: str, batch_id: str, schema: T.StructType = FLIGHT_LEG_SCHEMA) -> None:
+    """Replace the table's partitions of the staged months from this batch's staging table."""
+    staged = scan_parquet(spark, staging_path(root, batch_id), _partitioned_schema(schema))
+    sink_parquet(staged, table_path(root), partition_by=[PARTITION], replace_partitions_only=True)
+
+
+def merge_into_current(spark: SparkSession, root: str, updates: DataFrame, batch_id: str | None = None,
+                       key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> str:
+    """Merge `updates` into the current table at `root`; returns the batch id used.
+
+    A stored flight is replaced only by a record with a greater RECEIVED_AT; unknown flights are
+    inserted; there is never more than one row per flight. Merging the same records again gives
+    the same rows, and batches merged in any order give the same table. Pass a stable
+    `batch_id` (such as a stream's batch number) to make a rerun of a stopped batch resume it.
+    """
+    batch_id = batch_id or uuid.uuid4().hex
+    staged_now = not _exists(spark, f"{staging_path(root, batch_id)}/_SUCCESS")
+    if staged_now:
+        stage_merge(spark, root, updates, batch_id, key, order)
+    commit_merge(spark, root, batch_id, updates.schema)
+    if staged_now:
+        # Made by this call and no longer needed: a rerun of a committed batch merges again,
+        # which gives the same rows.
+        path, fs = _fs(spark, staging_path(root, batch_id))
+        fs.delete(path, True)
+    return batch_id

@@ -65,8 +65,8 @@ def merge_flight_revisions(spark: SparkSession, sf_dir: str, out_dir: str | None
     root = out_dir or run_dir(spark, "merge_flight_revisions", sf_dir)
     flights = read_flight_legs(spark, sf_dir)
     cut = F.lit(cutoff).cast("timestamp")
-    merge_into_current(spark, root, flights.where(F.col("RECEIVED_AT") < cut))
-    merge_into_current(spark, root, flights.where(F.col("RECEIVED_AT") >= cut))
+    merge_into_current(spark, root, flights.where(F.col("RECEIVED_AT") < cut), batch_id="initial")
+    merge_into_current(spark, root, flights.where(F.col("RECEIVED_AT") >= cut), batch_id="later")
     return read_current(spark, root)
 
 

@@ -70,22 +70,46 @@ def test_merge_never_lets_an_older_record_win(spark):
         assert merged == [(1, 30.0), (2, None)]
 
 
-def test_interrupted_merge_is_invisible_and_rerun_replaces_it(spark, odd, scratch):
-    from airlag.plans.current_table import committed_versions, version_path
+def test_merge_stopped_while_replacing_partitions_resumes_from_staging(spark, odd, scratch):
+    import os
+    import shutil
+
+    from airlag.plans.current_table import stage_merge, staging_path, table_path
 
     flights = read_flight_legs(spark, odd)
+    cut = F.lit(dt.datetime(2029, 7, 20, tzinfo=dt.timezone.utc)).cast("timestamp")
+    early, late = flights.where(F.col("RECEIVED_AT") < cut), flights.where(F.col("RECEIVED_AT") >= cut)
     root = f"{scratch}/current"
-    assert merge_into_current(spark, root, flights) == 1
-    # a merge that stopped while writing snapshot 2 left files but no commit marker
-    flights.limit(5).write.parquet(version_path(root, 2))
+    merge_into_current(spark, root, early, batch_id="initial")
+    assert not os.path.exists(staging_path(root, "initial"))  # removed once committed
+    # the later batch was staged, then the job stopped while replacing partitions and one
+    # touched month was lost
+    stage_merge(spark, root, late, "later")
+    month = late.select(F.date_format("FL_DATE", "yyyy-MM")).first()[0]
+    shutil.rmtree(os.path.join(table_path(root), f"flight_month={month}"))
+    merge_into_current(spark, root, late, batch_id="later")
+    assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
+    # only touched months are rewritten: an untouched month keeps its files
+    months = sorted(d for d in os.listdir(table_path(root)) if d.startswith("flight_month="))
+    assert len(months) >= 6
+
+
+def test_merge_rewrites_only_touched_months(spark, odd, scratch):
     import os
 
-    os.remove(os.path.join(version_path(root, 2), "_SUCCESS"))
-    assert committed_versions(spark, root) == [1]
-    assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
-    # the rerun writes snapshot 2 again from the same inputs
-    assert merge_into_current(spark, root, flights) == 2
-    assert committed_versions(spark, root) == [1, 2]
+    from airlag.plans.current_table import table_path
+
+    flights = read_flight_legs(spark, odd)
+    root = f"{scratch}/current"
+    merge_into_current(spark, root, flights)
+    before = {d: sorted(os.listdir(os.path.join(table_path(root), d)))
+              for d in os.listdir(table_path(root)) if d.startswith("flight_month=")}
+    march = flights.where(F.month("FL_DATE") == 3).limit(3)
+    merge_into_current(spark, root, march)
+    after = {d: sorted(os.listdir(os.path.join(table_path(root), d)))
+             for d in os.listdir(table_path(root)) if d.startswith("flight_month=")}
+    changed = {d for d in before if before[d] != after[d]}
+    assert changed == {"flight_month=2029-03"}
     assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
 
 
