@@ -59,7 +59,7 @@ def merge_flight_revisions(spark: SparkSession, sf_dir: str, out_dir: str | None
     records into it; returns the table after the merge.
 
     Without `out_dir` each call starts a new table in a fresh run folder, so the initial load is
-    never mixed with an earlier run's snapshots; with `out_dir` the merges continue the table
+    never mixed with an earlier run's table; with `out_dir` the merges continue the table
     found there.
     """
     root = out_dir or run_dir(spark, "merge_flight_revisions", sf_dir)

@@ -5,7 +5,7 @@ stopped job restarts where it left off: each file is processed in exactly one co
 micro-batch. Staging appends through Spark's file sink, whose commit log makes the appended
 files visible exactly once. Reports keep their running totals in the query's state store
 (complete output mode over a handful of groups) and rewrite the small report after every
-batch. Current-flight upserts merge each batch into the snapshot table, which is idempotent,
+batch. Current-flight upserts merge each batch into the month-partitioned current table, which is idempotent,
 so a batch replayed after a failure changes nothing.
 
 The `run_*` functions take any streaming DataFrame (see `airlag.streaming.sources`), an output
@@ -176,7 +176,7 @@ def stream_flight_status_counts(spark: SparkSession, sf_dir: str, out_dir: str |
 
 def run_current_flight_legs(stream: DataFrame, out_dir: str, trigger: dict | None = None,
                             wait: bool = True) -> StreamingQuery:
-    """Merge each batch into the current-flight snapshot table at `<out>/current`: a newer
+    """Merge each batch into the current-flight table at `<out>/current`: a newer
     record replaces the stored one, an older one is ignored, a new flight is inserted."""
     root = f"{out_dir}/current"
 
