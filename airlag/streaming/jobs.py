@@ -5,8 +5,8 @@ stopped job restarts where it left off: each file is processed in exactly one co
 micro-batch. Staging appends through Spark's file sink, whose commit log makes the appended
 files visible exactly once. Reports keep their running totals in the query's state store
 (complete output mode over a handful of groups) and rewrite the small report after every
-batch. Current-flight upserts merge each batch into the month-partitioned current table, which is idempotent,
-so a batch replayed after a failure changes nothing.
+batch. Current-flight upserts merge each batch into the month-partitioned current table; the
+merge is idempotent, so a batch replayed after a failure changes nothing.
 
 The `run_*` functions take any streaming DataFrame (see `airlag.streaming.sources`), an output
 folder and a trigger (default: process what is available, then stop); run again on the same
