@@ -11,7 +11,8 @@ months its records touch. A merge runs in two steps, each one Spark job:
 
 A batch identified by `batch_id` that stopped after staging is committed from its staging copy
 when run again, so a partition lost while being replaced is restored from it; a batch that
-stopped before staging completed is staged again from the same inputs. A staging table is
+stopped before staging completed is staged again from the same inputs. The first load into an
+empty table needs no staging and writes its months directly. A staging table is
 removed by the call that made it once its commit has succeeded. In a stream the batch id is
 the micro-batch number, which stays stable across restarts from the same checkpoint.
 """
@@ -111,7 +112,14 @@ def merge_into_current(spark: SparkSession, root: str, updates: DataFrame, batch
     `batch_id` (such as a stream's batch number) to make a rerun of a stopped batch resume it.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    staged_now = not _exists(spark, f"{staging_path(root, batch_id)}/_SUCCESS")
+    staged = _exists(spark, f"{staging_path(root, batch_id)}/_SUCCESS")
+    if not staged and not _exists(spark, table_path(root)):
+        # First load: nothing stored can be lost, and a rerun recomputes the same rows from the
+        # same records, so the months are written straight into the table.
+        sink_parquet(with_partition(latest_per_key(updates, key, order)), table_path(root),
+                     partition_by=[PARTITION], replace_partitions_only=True)
+        return batch_id
+    staged_now = not staged
     if staged_now:
         stage_merge(spark, root, updates, batch_id, key, order)
     commit_merge(spark, root, batch_id, updates.schema)
