@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airlag.functions.status import is_cancelled, is_completed
 from airlag.operators.aggregates import ARRIVAL_TOTALS, STATUS_TOTALS, cause_total_name, flight_totals
@@ -481,7 +482,12 @@ def report_csv_roundtrip(spark: SparkSession, sf_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "report_csv_roundtrip", sf_dir)
     report = top_delayed(read_flight_legs(spark, sf_dir), DEFAULT_TOP_K, REPORTED)
     sink_report_csv(report.coalesce(1), out)
-    back = scan_csv_inferred(spark, out)
+    inferred = scan_csv_inferred(spark, out).schema
+    # Carrier codes stay text even if every code in a report were digits ('09' stays '09').
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == "OP_UNIQUE_CARRIER" else f.dataType) for f in inferred
+    ])
+    back = scan_report_csv(spark, out, schema)
     # A column that is empty in every row infers as text; the report's types are fixed.
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARRIVAL_REPORT_SCHEMA])
 

@@ -163,3 +163,16 @@ def test_outputs_go_under_the_configured_shared_folder(spark):
     assert job_dir(spark, "x", "/data/a") == job_dir(spark, "x", "/data/a") != job_dir(spark, "x", "/data/b")
     assert job_dir(spark, "x", "/data/a").startswith(root + "/")
     assert run_dir(spark, "x", "/data/a") != run_dir(spark, "x", "/data/a")
+
+
+def test_csv_round_trip_keeps_digit_carrier_codes(spark, scratch, monkeypatch):
+    from airlag.plans import reports as R
+
+    # made-up flights of carriers whose codes are digits only
+    rows = [(1, "09", 1.0, 30.0, 0.0, 0.0, 10.0, 0.0, 0.0, 0.0, 20.0), (1, "10", 1.0, 5.0, 0.0, 0.0, None, None, None, None, None)]
+    flights = spark.createDataFrame(rows, STAGED_SCHEMA)
+    monkeypatch.setattr(R, "read_flight_legs", lambda spark, folder: flights)
+    back = R.report_csv_roundtrip(spark, "unused", out_dir=f"{scratch}/q2")
+    got = {r.OP_UNIQUE_CARRIER: r for r in back.collect()}
+    assert set(got) == {"09", "10"} and got["09"].arr_delay_mean == 30.0 and got["10"].carrier_delay_mean is None
+    assert dict(back.dtypes)["n_flights"] == "double"
