@@ -182,3 +182,13 @@ def test_text_files_use_each_files_first_line_as_header(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted([float(i) for i in range(200)] + [float(i) for i in range(50)])
+
+
+def test_staging_writes_sixteen_files_unless_told_otherwise(spark, sf0001, scratch):
+    S.stage_flights_by_name(spark, sf0001, out_dir=f"{scratch}/default")
+    S.stage_flights_by_name(spark, sf0001, out_dir=f"{scratch}/four", partitions=4)
+
+    def parts(path):
+        return [f for f in os.listdir(path) if f.startswith("part-")]
+
+    assert len(parts(f"{scratch}/default")) == 16 and len(parts(f"{scratch}/four")) == 4
