@@ -132,3 +132,14 @@ def test_stream_stage_line_files_equal_batch_staging(spark, odd, scratch):
     J.run_stage_lines(line_stream(spark, landing, max_files_per_trigger=3), out)
     expected = stage_report_lines(read_raw_lines(spark, odd))
     assert _rows(scan_staged_csv(spark, f"{out}/table")) == _rows(expected)
+
+
+def test_table_streams_equal_batch_staging(spark, odd, scratch):
+    from airlag.plans import staging
+
+    by_position = staging.stage_flights_by_position(spark, odd, out_dir=f"{scratch}/pos")
+    streamed_lines = J.stream_stage_lines(spark, odd, out_dir=f"{scratch}/lines")
+    assert _rows(streamed_lines) == _rows(by_position)
+    by_name = staging.stage_flights_by_name(spark, odd, out_dir=f"{scratch}/name")
+    streamed_rows = J.stream_stage_reports(spark, odd, out_dir=f"{scratch}/rows")
+    assert _rows(streamed_rows) == _rows(by_name)
