@@ -48,7 +48,7 @@ JOBS = {
         (sketches, ["approx_dep_delay_quantiles", "approx_arr_delay_quantiles", "approx_distinct_tails"]),
         (versions, ["dedupe_flight_legs", "current_flight_legs", "merge_flight_revisions",
                     "monthly_departure_stats_current", "top_delayed_carriers_current", "late_receipt_summary",
-                    "revision_audit"]),
+                    "revision_audit", "tail_daily_legs"]),
         (staging, ["stage_flights_by_name", "stage_flights_by_position", "stage_flights_by_report_month"]),
         (quality, ["raw_field_profile", "header_lines_by_file", "malformed_line_quarantine",
                    "validate_flight_records", "count_flight_rows"]),

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.functions.status import is_cancelled
 from airlag.operators.reports import departure_stats, top_delayed_carriers as top_delayed
 from airlag.operators.versions import dedupe_rows, late_receipts, latest_per_key, revision_audit as audit
 from airlag.plans.current_table import merge_into_current, read_current
@@ -134,3 +135,45 @@ def revision_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every flight revised after its first delivery, with first and latest arrival delay and
     cancelled flag."""
     return audit(read_flight_legs(spark, sf_dir))
+
+
+TAIL_DAILY_LEGS_SQL = f"""
+SELECT TAIL_NUM, FL_DATE, count(*) AS n_legs,
+       count(*) FILTER (WHERE CANCELLED IS DISTINCT FROM 1) AS n_flown,
+       coalesce(sum(LATE_AIRCRAFT_DELAY), 0) AS late_aircraft_minutes,
+       coalesce(sum(coalesce(CARRIER_DELAY, 0) + coalesce(WEATHER_DELAY, 0) + coalesce(NAS_DELAY, 0)
+                    + coalesce(SECURITY_DELAY, 0) + coalesce(LATE_AIRCRAFT_DELAY, 0)), 0) AS cause_minutes,
+       coalesce(sum(LATE_AIRCRAFT_DELAY), 0)
+         / nullif(coalesce(sum(coalesce(CARRIER_DELAY, 0) + coalesce(WEATHER_DELAY, 0) + coalesce(NAS_DELAY, 0)
+                               + coalesce(SECURITY_DELAY, 0) + coalesce(LATE_AIRCRAFT_DELAY, 0)), 0), 0)
+         AS late_aircraft_share
+FROM ({CURRENT_FLIGHT_LEGS_SQL}) WHERE TAIL_NUM IS NOT NULL
+GROUP BY TAIL_NUM, FL_DATE
+"""
+
+
+def tail_daily(flights: DataFrame) -> DataFrame:
+    """Per aircraft and flight date: legs scheduled, legs flown (not cancelled), late-aircraft
+    delay minutes, all cause minutes, and the late-aircraft share of the cause minutes (NULL
+    when there are none). Legs without a registration are left out.
+
+    Delay caused by a late inbound aircraft propagates along that aircraft's day; the share
+    shows how much of a day's delay was carried over. Aggregated partially on each task, so a
+    busy aircraft's many legs never meet in one place before the shuffle.
+    """
+    causes = [F.coalesce(F.col(c), F.lit(0.0)) for c in
+              ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY", "LATE_AIRCRAFT_DELAY"]]
+    per_day = flights.where(F.col("TAIL_NUM").isNotNull()).groupBy("TAIL_NUM", "FL_DATE").agg(
+        F.count(F.lit(1)).alias("n_legs"),
+        F.count_if(~is_cancelled()).alias("n_flown"),
+        F.coalesce(F.sum("LATE_AIRCRAFT_DELAY"), F.lit(0.0)).alias("late_aircraft_minutes"),
+        F.coalesce(F.sum(sum(causes[1:], causes[0])), F.lit(0.0)).alias("cause_minutes"),
+    )
+    return per_day.withColumn("late_aircraft_share",
+                              F.try_divide(F.col("late_aircraft_minutes"), F.col("cause_minutes")))
+
+
+def tail_daily_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs and carried-over delay per aircraft and day, over the current version of each
+    flight."""
+    return tail_daily(latest_per_key(read_flight_legs(spark, sf_dir)))

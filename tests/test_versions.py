@@ -21,6 +21,7 @@ CASES = [
     ("top_delayed_carriers_current", V.TOP_DELAYED_CARRIERS_CURRENT_SQL),
     ("late_receipt_summary", V.LATE_RECEIPT_SUMMARY_SQL),
     ("revision_audit", V.REVISION_AUDIT_SQL),
+    ("tail_daily_legs", V.TAIL_DAILY_LEGS_SQL),
 ]
 
 
