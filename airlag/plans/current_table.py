@@ -75,6 +75,16 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType = FLIGHT_L
     return None if table is None else table.drop(PARTITION)
 
 
+def touched_months(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored rows of the flight months the updates touch, without the month column.
+
+    A broadcast semi-join on the partition column: Spark prunes the other months' files at run
+    time (dynamic partition pruning), so only the touched months are read.
+    """
+    months = F.broadcast(with_partition(updates).select(PARTITION).distinct())
+    return stored.join(months, PARTITION, "left_semi").drop(PARTITION)
+
+
 def stage_merge(spark: SparkSession, root: str, updates: DataFrame, batch_id: str,
                 key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> None:
     """Write the merged rows of every month the updates touch to this batch's staging table."""
@@ -82,8 +92,7 @@ def stage_merge(spark: SparkSession, root: str, updates: DataFrame, batch_id: st
     if stored is None:
         sink_parquet(with_partition(latest_per_key(updates, key, order)), staging_path(root, batch_id))
         return
-    months = F.broadcast(with_partition(updates).select(PARTITION).distinct())
-    touched = stored.join(months, PARTITION, "left_semi").drop(PARTITION)
+    touched = touched_months(stored, updates)
     # The newest update per key is used twice (to measure its keys, then to merge), so it is
     # kept. Keys within the broadcast limits let the touched months' other flights skip the
     # shuffle.

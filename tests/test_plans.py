@@ -55,3 +55,16 @@ def test_no_python_evaluation_in_any_report_plan(spark, sf001):
         text = plan(df)
         assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text
         assert "+- * " in text  # "*" marks operators compiled by whole-stage codegen
+
+
+def test_merge_reads_only_touched_months(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from airlag.plans import current_table as C
+
+    flights = read_flight_legs(spark, sf001)
+    C.merge_into_current(spark, scratch, flights)
+    stored = C._read_table(spark, scratch, flights.schema)
+    touched = C.touched_months(stored, flights.where(F.month("FL_DATE") == 3).limit(3))
+    touched.collect()
+    assert "dynamicpruningexpression(flight_month" in plan(touched)
