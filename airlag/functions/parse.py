@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
-CARRIER_PATTERN = r"^[A-Z0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+CARRIER_PATTERN = r"^[A-Z0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,7 +41,9 @@ def parse_month(c: str | Column) -> Column:
 def is_valid_month(c: str | Column) -> Column:
     """A month is valid when it is digits only (outer spaces allowed) with a value from 1 to 12."""
     text = F.trim(_col(c))
-    return text.rlike(DIGITS_PATTERN) & text.try_cast("int").between(1, 12)
+    # Digits too many for an int cast to NULL: such a month is invalid, not unknown.
+    in_year = F.coalesce(text.try_cast("int").between(1, 12), F.lit(False))
+    return text.rlike(DIGITS_PATTERN) & (in_year | text.isNull())
 
 
 def is_valid_carrier(c: str | Column) -> Column:

@@ -30,26 +30,25 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, order: str =
     Planned as a row_number() = 1 window: before the shuffle each task keeps only the newest
     row of every key it holds (a partial window group limit), so a flight's many copies or
     revisions never travel together; after the shuffle the newest of those survivors wins.
-    The remaining columns break ties between identical copies, which keeps the choice
-    deterministic.
+    Rows of one key with equal `order` must be copies: only the key, `order` and the columns used
+    later are then read and shuffled.
     """
-    rest = [c for c in df.columns if c not in key and c != order]
-    newest_first = Window.partitionBy(*key).orderBy(
-        F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest])
+    newest_first = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last())
     return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_latest(current: DataFrame, updates: DataFrame, key: Sequence[str] = FLIGHT_KEY,
-                 order: str = "RECEIVED_AT", broadcast_keys: bool = False) -> DataFrame:
+                 order: str = "RECEIVED_AT", broadcast_keys: bool = False, one_per_key: bool = False) -> DataFrame:
     """Merge updates into a table that holds one row per key: a stored row is replaced only by
     a row with a greater `order`, unknown keys are inserted.
 
     With `broadcast_keys` (for update batches whose key count the caller has checked), the
     updates' keys are broadcast: stored rows of other keys pass through a map-side anti join
     untouched, and only the stored rows of updated keys are shuffled with the updates. Without
-    it, stored rows and updates are shuffled together by key.
+    it, stored rows and updates are shuffled together by key. `one_per_key` says that the updates
+    already hold only the newest row of each key.
     """
-    newest = latest_per_key(updates, key, order)
+    newest = updates if one_per_key else latest_per_key(updates, key, order)
     if not broadcast_keys:
         return latest_per_key(current.unionByName(newest), key, order)
     keys = F.broadcast(newest.select(*[F.col(k).alias(f"_key_{k}") for k in key]))

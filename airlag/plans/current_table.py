@@ -9,12 +9,12 @@ months its records touch. A merge runs in two steps, each one Spark job:
 2. Commit: the touched month partitions of the table are replaced from the staging table
    (dynamic partition overwrite); the other months stay as they are and readable.
 
-A batch identified by `batch_id` that stopped after staging is committed from its staging copy
-when run again, so a partition lost while being replaced is restored from it; a batch that
-stopped before staging completed is staged again from the same inputs. The first load into an
-empty table needs no staging and writes its months directly. A staging table is
-removed by the call that made it once its commit has succeeded. In a stream the batch id is
-the micro-batch number, which stays stable across restarts from the same checkpoint.
+Each call stages to a new folder and removes it once its commit has succeeded. What a stopped call
+of the same `batch_id` has staged is read as further updates by the next one: rows of a partition
+lost while being replaced come back, and since the latest record of a flight always wins, an old
+copy never replaces newer rows. The first load into an empty table needs no staging and writes its
+months directly. In a stream the batch id is the micro-batch number, which stays stable across
+restarts from the same checkpoint.
 """
 
 from __future__ import annotations
@@ -50,8 +50,14 @@ def table_path(root: str) -> str:
     return f"{root.rstrip('/')}/table"
 
 
-def staging_path(root: str, batch_id: str) -> str:
-    return f"{root.rstrip('/')}/_staging/batch={batch_id}"
+def staging_path(root: str, batch_id: str, attempt: str) -> str:
+    return f"{root.rstrip('/')}/_staging/batch={batch_id}/{attempt}"
+
+
+def left_over(spark: SparkSession, root: str, batch_id: str) -> list[str]:
+    """What stopped merges of this batch had staged completely."""
+    pattern, fs = _fs(spark, f"{staging_path(root, batch_id, '*')}/_SUCCESS")
+    return [file.getPath().getParent().toString() for file in fs.globStatus(pattern) or ()]
 
 
 def with_partition(df: DataFrame) -> DataFrame:
@@ -85,12 +91,12 @@ def touched_months(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return stored.join(months, PARTITION, "left_semi").drop(PARTITION)
 
 
-def stage_merge(spark: SparkSession, root: str, updates: DataFrame, batch_id: str,
+def stage_merge(spark: SparkSession, root: str, updates: DataFrame, path: str,
                 key: Sequence[str] = FLIGHT_KEY, order: str = "RECEIVED_AT") -> None:
-    """Write the merged rows of every month the updates touch to this batch's staging table."""
+    """Write the merged rows of every month the updates touch to the staging table at `path`."""
     stored = _read_table(spark, root, updates.schema)
     if stored is None:
-        sink_parquet(with_partition(latest_per_key(updates, key, order)), staging_path(root, batch_id))
+        sink_parquet(with_partition(latest_per_key(updates, key, order)), path)
         return
     touched = touched_months(stored, updates)
     # The newest update per key is used twice (to measure its keys, then to merge), so it is
@@ -99,16 +105,24 @@ def stage_merge(spark: SparkSession, root: str, updates: DataFrame, batch_id: st
     newest = latest_per_key(updates, key, order).persist()
     try:
         small = fits_broadcast(newest.select(*key))
-        merged = merge_latest(touched, newest, key, order, broadcast_keys=small)
-        sink_parquet(with_partition(merged), staging_path(root, batch_id))
+        merged = merge_latest(touched, newest, key, order, broadcast_keys=small, one_per_key=True)
+        sink_parquet(with_partition(merged), path)
     finally:
         newest.unpersist()
 
 
-def commit_merge(spark: SparkSession, root: str, batch_id: str, schema: T.StructType = FLIGHT_LEG_SCHEMA) -> None:
-    """Replace the table's partitions of the staged months from this batch's staging table."""
-    staged = scan_parquet(spark, staging_path(root, batch_id), _partitioned_schema(schema))
-    sink_parquet(staged, table_path(root), partition_by=[PARTITION], replace_partitions_only=True)
+def write_months(rows: DataFrame, root: str) -> None:
+    """Replace the table's partitions of the months in `rows`.
+
+    Rows are first gathered by month, in parts of even size, so a month gets few files.
+    """
+    sink_parquet(rows.hint("rebalance", F.col(PARTITION)), table_path(root), partition_by=[PARTITION],
+                 replace_partitions_only=True)
+
+
+def commit_merge(spark: SparkSession, root: str, path: str, schema: T.StructType = FLIGHT_LEG_SCHEMA) -> None:
+    """Replace the table's partitions of the staged months from the staging table at `path`."""
+    write_months(scan_parquet(spark, path, _partitioned_schema(schema)), root)
 
 
 def merge_into_current(spark: SparkSession, root: str, updates: DataFrame, batch_id: str | None = None,
@@ -121,20 +135,17 @@ def merge_into_current(spark: SparkSession, root: str, updates: DataFrame, batch
     `batch_id` (such as a stream's batch number) to make a rerun of a stopped batch resume it.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    staged = _exists(spark, f"{staging_path(root, batch_id)}/_SUCCESS")
-    if not staged and not _exists(spark, table_path(root)):
+    stopped = left_over(spark, root, batch_id)
+    for path in stopped:
+        updates = updates.unionByName(scan_parquet(spark, path, _partitioned_schema(updates.schema)).drop(PARTITION))
+    if not stopped and not _exists(spark, table_path(root)):
         # First load: nothing stored can be lost, and a rerun recomputes the same rows from the
         # same records, so the months are written straight into the table.
-        sink_parquet(with_partition(latest_per_key(updates, key, order)), table_path(root),
-                     partition_by=[PARTITION], replace_partitions_only=True)
+        write_months(with_partition(latest_per_key(updates, key, order)), root)
         return batch_id
-    staged_now = not staged
-    if staged_now:
-        stage_merge(spark, root, updates, batch_id, key, order)
-    commit_merge(spark, root, batch_id, updates.schema)
-    if staged_now:
-        # Made by this call and no longer needed: a rerun of a committed batch merges again,
-        # which gives the same rows.
-        path, fs = _fs(spark, staging_path(root, batch_id))
-        fs.delete(path, True)
+    path = staging_path(root, batch_id, uuid.uuid4().hex)
+    stage_merge(spark, root, updates, path, key, order)
+    commit_merge(spark, root, path, updates.schema)
+    staged, fs = _fs(spark, path)
+    fs.delete(staged, True)  # made by this call and no longer needed
     return batch_id

@@ -16,7 +16,7 @@ from airlag.operators.charts import report_long_table
 from airlag.plans.reports import shared_reports, write_arrival_report, write_departure_report
 from airlag.plans.staging import write_staged_by_name, write_staged_by_position
 from airlag.schema import DEFAULT_CARRIERS, DEFAULT_STAGING_PARTITIONS, DEFAULT_TOP_K, OPERATED, REPORTED, STAGED_SCHEMA
-from airlag.session import job_dir
+from airlag.session import run_dir
 from airlag.sources.readers import read_raw_lines, read_raw_reports, scan_parquet, scan_staged_csv
 
 PARQUET = "parquet"
@@ -52,7 +52,7 @@ def reports_from_raw_reports(spark: SparkSession, sf_dir: str, out_dir: str | No
                              partitions: int | None = DEFAULT_STAGING_PARTITIONS) -> DataFrame:
     """Stage `ontime_reports` by column name into Parquet, then write both published reports
     from the staged table; returns them as one long table."""
-    out = out_dir or job_dir(spark, "reports_from_raw_reports", sf_dir)
+    out = out_dir or run_dir(spark, "reports_from_raw_reports", sf_dir)
     write_staged_by_name(read_raw_reports(spark, sf_dir), f"{out}/staged", partitions)
     return run_reports(spark, f"{out}/staged", PARQUET, f"{out}/reports", REPORTED)
 
@@ -61,7 +61,7 @@ def reports_from_raw_lines(spark: SparkSession, sf_dir: str, out_dir: str | None
                            partitions: int | None = DEFAULT_STAGING_PARTITIONS) -> DataFrame:
     """Stage `ontime_lines` by field position into headerless text, then write both reports
     under the second rule set; returns them as one long table."""
-    out = out_dir or job_dir(spark, "reports_from_raw_lines", sf_dir)
+    out = out_dir or run_dir(spark, "reports_from_raw_lines", sf_dir)
     write_staged_by_position(read_raw_lines(spark, sf_dir), f"{out}/staged", partitions)
     return run_reports(spark, f"{out}/staged", TEXT, f"{out}/reports", OPERATED)
 

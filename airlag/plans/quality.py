@@ -10,7 +10,7 @@ from airlag.operators import quality as Q
 from airlag.operators.aggregates import count_rows
 from airlag.operators.staging import type_staged, fields_by_position
 from airlag.schema import FLIGHT_LEG_COLUMNS, FLIGHT_LEG_SCHEMA, STAGED_COLUMNS
-from airlag.session import job_dir
+from airlag.session import run_dir
 from airlag.sources.readers import read_flight_legs, read_raw_lines, read_raw_reports, read_table, scan_parquet
 from airlag.sources.sinks import sink_parquet, sink_staged_csv
 
@@ -65,18 +65,20 @@ FROM t WHERE NOT exempt AND (q % 2 = 1 OR nf <> 27)
 """
 
 
-def malformed_line_quarantine(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                              partitions: int | None = None) -> DataFrame:
     """Set aside raw lines that cannot be split into the 27 report fields, with the reason,
     and stage the well-formed data lines by position.
 
     Writes `<out>/quarantine` (Parquet) and `<out>/staged` (headerless text); returns the
-    quarantine read back.
+    quarantine read back. `partitions` sets the number of staged files; by default they follow
+    the input's splits.
     """
-    out = out_dir or job_dir(spark, "malformed_line_quarantine", sf_dir)
+    out = out_dir or run_dir(spark, "malformed_line_quarantine", sf_dir)
     classified = Q.classify_lines(read_raw_lines(spark, sf_dir))
     sink_parquet(Q.malformed_lines(read_raw_lines(spark, sf_dir)), f"{out}/quarantine")
     data_lines = classified.where(F.col("kind") == "data")
-    sink_staged_csv(type_staged(fields_by_position(data_lines)), f"{out}/staged")
+    sink_staged_csv(type_staged(fields_by_position(data_lines)), f"{out}/staged", partitions=partitions)
     schema = T.StructType([
         T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
         T.StructField("line_no", T.IntegerType()), T.StructField("reason", T.StringType()),
@@ -107,16 +109,22 @@ def validate_flight_records(spark: SparkSession, sf_dir: str, out_dir: str | Non
     rule and `<out>/checked/outcome=quarantined` one row per record and broken rule. Returns the
     quarantined rows with their rule.
     """
-    out = out_dir or job_dir(spark, "validate_flight_records", sf_dir)
+    out = out_dir or run_dir(spark, "validate_flight_records", sf_dir)
     sink_parquet(Q.check_records(read_flight_legs(spark, sf_dir)), f"{out}/checked", partition_by=["outcome"])
     schema = T.StructType(FLIGHT_LEG_SCHEMA.fields + [T.StructField("rule", T.StringType())])
-    return scan_parquet(spark, f"{out}/checked/outcome=quarantined", schema)
+    return _with_outcome(spark, out, "quarantined", schema)
+
+
+def _with_outcome(spark: SparkSession, validated_dir: str, outcome: str, schema: T.StructType) -> DataFrame:
+    """The checked rows of one outcome; none where every record had the other."""
+    checked = scan_parquet(spark, f"{validated_dir}/checked", schema.add("outcome", T.StringType()))
+    return checked.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def accepted_flight_records(spark: SparkSession, validated_dir: str) -> DataFrame:
     """The records of a validation run that passed every rule."""
-    return scan_parquet(spark, f"{validated_dir}/checked/outcome=accepted",
-                        T.StructType(FLIGHT_LEG_SCHEMA.fields)).select(*FLIGHT_LEG_COLUMNS)
+    schema = T.StructType(list(FLIGHT_LEG_SCHEMA.fields))
+    return _with_outcome(spark, validated_dir, "accepted", schema).select(*FLIGHT_LEG_COLUMNS)
 
 
 COUNT_FLIGHT_ROWS_SQL = """

@@ -47,7 +47,7 @@ from airlag.schema import (
     OPERATED,
     REPORTED,
 )
-from airlag.session import job_dir
+from airlag.session import run_dir
 from airlag.sources.readers import read_flight_legs, scan_csv_inferred, scan_parquet, scan_report_csv
 from airlag.sources.sinks import sink_parquet, sink_report_csv, sink_single_file
 
@@ -95,7 +95,7 @@ def monthly_departure_stats(spark: SparkSession, sf_dir: str, out_dir: str | Non
                             carriers: Iterable[str] = DEFAULT_CARRIERS) -> DataFrame:
     """Departure delay mean, min, max and cancellation rate per month for the listed carriers,
     published rules; saved as CSV with a header."""
-    out = out_dir or job_dir(spark, "monthly_departure_stats", sf_dir)
+    out = out_dir or run_dir(spark, "monthly_departure_stats", sf_dir)
     report = departure_stats(read_flight_legs(spark, sf_dir), carriers, REPORTED)
     return write_departure_report(report, out, REPORTED)
 
@@ -118,7 +118,7 @@ def top_delayed_carriers(spark: SparkSession, sf_dir: str, out_dir: str | None =
                          k: int = DEFAULT_TOP_K) -> DataFrame:
     """The k carriers with the worst mean arrival delay and their cause means, published rules;
     saved as CSV with a header, worst first."""
-    out = out_dir or job_dir(spark, "top_delayed_carriers", sf_dir)
+    out = out_dir or run_dir(spark, "top_delayed_carriers", sf_dir)
     report = top_delayed(read_flight_legs(spark, sf_dir), k, REPORTED)
     return write_arrival_report(report, out, REPORTED)
 
@@ -139,7 +139,7 @@ def monthly_departure_stats_operated(spark: SparkSession, sf_dir: str, out_dir:
                                      carriers: Iterable[str] = DEFAULT_CARRIERS) -> DataFrame:
     """Monthly departure statistics under the second rule set: cancelled flights' delays left
     out, fixed fallbacks for empty groups; saved as one headerless text file."""
-    out = out_dir or job_dir(spark, "monthly_departure_stats_operated", sf_dir)
+    out = out_dir or run_dir(spark, "monthly_departure_stats_operated", sf_dir)
     report = departure_stats(read_flight_legs(spark, sf_dir), carriers, OPERATED)
     return write_departure_report(report, out, OPERATED)
 
@@ -174,7 +174,7 @@ def top_delayed_carriers_operated(spark: SparkSession, sf_dir: str, out_dir: str
                                   min_flights: int = DEFAULT_MIN_FLIGHTS) -> DataFrame:
     """The k worst carriers by mean arrival delay over completed flights, second rule set, among
     carriers with more than `min_flights` completed flights; saved as one headerless text file."""
-    out = out_dir or job_dir(spark, "top_delayed_carriers_operated", sf_dir)
+    out = out_dir or run_dir(spark, "top_delayed_carriers_operated", sf_dir)
     report = top_delayed(read_flight_legs(spark, sf_dir), k, OPERATED, min_flights)
     return write_arrival_report(report, out, OPERATED)
 
@@ -479,7 +479,7 @@ REPORT_CSV_ROUNDTRIP_SQL = TOP_DELAYED_CARRIERS_SQL
 def report_csv_roundtrip(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the arrival-delay report as CSV with a header and read it back inferring types, as a
     notebook does before charting. The measures come back as doubles, NULL as NULL."""
-    out = out_dir or job_dir(spark, "report_csv_roundtrip", sf_dir)
+    out = out_dir or run_dir(spark, "report_csv_roundtrip", sf_dir)
     report = top_delayed(read_flight_legs(spark, sf_dir), DEFAULT_TOP_K, REPORTED)
     sink_report_csv(report.coalesce(1), out)
     inferred = scan_csv_inferred(spark, out).schema
@@ -521,7 +521,7 @@ def shared_reports(flights: DataFrame, totals_path: str, profile: str = REPORTED
 
 def report_long_table(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both published reports from one read of the flight table, stacked as one long table."""
-    out = out_dir or job_dir(spark, "report_long_table", sf_dir)
+    out = out_dir or run_dir(spark, "report_long_table", sf_dir)
     departure, arrival = shared_reports(read_flight_legs(spark, sf_dir), f"{out}/totals")
     return long_table(departure, arrival)
 
@@ -633,18 +633,21 @@ def airport_departure_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CARRIER_MONTH_OVER_MONTH_SQL = f"""
 SELECT MONTH, OP_UNIQUE_CARRIER, arr_delay_mean,
-       lag(arr_delay_mean) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY MONTH) AS previous_arr_delay_mean,
-       arr_delay_mean - lag(arr_delay_mean) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY MONTH) AS change
-FROM ({MONTHLY_CARRIER_DELAY_MEANS_SQL}) WHERE MONTH IS NOT NULL
+       previous_arr_delay_mean, arr_delay_mean - previous_arr_delay_mean AS change
+FROM (SELECT *, CASE WHEN lag(MONTH) OVER w = MONTH - 1 THEN lag(arr_delay_mean) OVER w END AS previous_arr_delay_mean
+      FROM ({MONTHLY_CARRIER_DELAY_MEANS_SQL}) WHERE MONTH IS NOT NULL
+      WINDOW w AS (PARTITION BY OP_UNIQUE_CARRIER ORDER BY MONTH))
 """
 
 
 def carrier_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each carrier's mean arrival delay per month (published rules) and its change from the
-    carrier's previous reported month, for a trend chart. Rows with no month are left out."""
+    month before, for a trend chart; NULL where the carrier has no flights in that month. Rows with
+    no month are left out."""
     flights = read_flight_legs(spark, sf_dir).where(F.col("MONTH").isNotNull())
     means = arrival_means(flights, REPORTED, MONTH_CARRIER)
-    previous = F.lag("arr_delay_mean").over(Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("MONTH"))
+    months = Window.partitionBy("OP_UNIQUE_CARRIER").orderBy("MONTH")
+    previous = F.when(F.lag("MONTH").over(months) == F.col("MONTH") - 1, F.lag("arr_delay_mean").over(months))
     return means.select(
         "MONTH", "OP_UNIQUE_CARRIER", "arr_delay_mean",
         previous.alias("previous_arr_delay_mean"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from airlag.operators.staging import drop_header_lines, report_month_of, stage_report_lines, stage_report_rows
 from airlag.schema import DEFAULT_STAGING_PARTITIONS, STAGED_COLUMNS, STAGED_SCHEMA
-from airlag.session import job_dir
+from airlag.session import run_dir
 from airlag.sources.readers import (
     first_lines,
     read_raw_lines,
@@ -84,7 +84,7 @@ FROM ontime_reports WHERE OP_UNIQUE_CARRIER IS DISTINCT FROM 'OP_UNIQUE_CARRIER'
 def stage_flights_by_name(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                           partitions: int | None = DEFAULT_STAGING_PARTITIONS) -> DataFrame:
     """Stage the raw report rows of `ontime_reports` by column name into Parquet."""
-    out = out_dir or job_dir(spark, "stage_flights_by_name", sf_dir)
+    out = out_dir or run_dir(spark, "stage_flights_by_name", sf_dir)
     write_staged_by_name(read_raw_reports(spark, sf_dir), out, partitions)
     return scan_parquet(spark, out, STAGED_SCHEMA)
 
@@ -93,25 +93,25 @@ def stage_flights_by_position(spark: SparkSession, sf_dir: str, out_dir: str | N
                               partitions: int | None = DEFAULT_STAGING_PARTITIONS) -> DataFrame:
     """Stage the raw text lines of `ontime_lines` by field position into headerless text; the
     header is line 1 of the files."""
-    out = out_dir or job_dir(spark, "stage_flights_by_position", sf_dir)
+    out = out_dir or run_dir(spark, "stage_flights_by_position", sf_dir)
     write_staged_by_position(read_raw_lines(spark, sf_dir), out, partitions)
     return scan_staged_csv(spark, out)
 
 
 def write_staged_by_report_month(raw: DataFrame, path: str, months: Iterable[int] | None = None,
-                                 partitions: int | None = DEFAULT_STAGING_PARTITIONS) -> None:
+                                 partitions: int | None = None) -> None:
     """Stage raw report rows into a table partitioned by report month.
 
-    Only the partitions of the months staged now are replaced (dynamic partition overwrite);
-    the other months stay readable and unchanged while the job runs. `months` restricts the
-    run to some report months.
+    With `months`, only those report months are staged and only their partitions replaced
+    (dynamic partition overwrite); the others stay readable and unchanged while the job runs.
+    Without it the whole table is replaced, so months that have left the input go.
     """
     rows = raw.withColumn("report_month", report_month_of())
     if months is not None:
         rows = rows.where(F.col("report_month").isin(list(months)))
     staged = stage_report_rows(rows, extra=("report_month",))
     sink_parquet(staged, path, partitions=partitions, partition_by=["report_month"],
-                 replace_partitions_only=True)
+                 replace_partitions_only=months is not None)
 
 
 STAGE_FLIGHTS_BY_REPORT_MONTH_SQL = STAGE_FLIGHTS_BY_NAME_SQL.replace(
@@ -121,8 +121,8 @@ STAGE_FLIGHTS_BY_REPORT_MONTH_SQL = STAGE_FLIGHTS_BY_NAME_SQL.replace(
 
 
 def stage_flights_by_report_month(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
-                                  months: Iterable[int] | None = None) -> DataFrame:
+                                  months: Iterable[int] | None = None, partitions: int | None = None) -> DataFrame:
     """Stage `ontime_reports` into a staged table partitioned by report month."""
-    out = out_dir or job_dir(spark, "stage_flights_by_report_month", sf_dir)
-    write_staged_by_report_month(read_raw_reports(spark, sf_dir), out, months)
+    out = out_dir or run_dir(spark, "stage_flights_by_report_month", sf_dir)
+    write_staged_by_report_month(read_raw_reports(spark, sf_dir), out, months, partitions)
     return scan_parquet(spark, out, REPORT_MONTH_SCHEMA)

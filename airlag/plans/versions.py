@@ -16,7 +16,7 @@ from airlag.operators.reports import departure_stats, top_delayed_carriers as to
 from airlag.operators.versions import dedupe_rows, late_receipts, latest_per_key, revision_audit as audit
 from airlag.plans.current_table import merge_into_current, read_current
 from airlag.schema import DEFAULT_CARRIERS, DEFAULT_TOP_K, FLIGHT_LEG_COLUMNS, FLIGHT_LEG_SCHEMA, REPORTED
-from airlag.session import job_dir, run_dir
+from airlag.session import run_dir
 from airlag.sources.readers import read_flight_legs, scan_parquet
 from airlag.sources.sinks import sink_parquet
 
@@ -29,7 +29,7 @@ DEDUPE_FLIGHT_LEGS_SQL = f"SELECT DISTINCT {_ALL} FROM flight_legs"
 def dedupe_flight_legs(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct flight record once; revisions stay. Written as Parquet, replacing an earlier
     table."""
-    out = out_dir or job_dir(spark, "dedupe_flight_legs", sf_dir)
+    out = out_dir or run_dir(spark, "dedupe_flight_legs", sf_dir)
     sink_parquet(dedupe_rows(read_flight_legs(spark, sf_dir)), out)
     return scan_parquet(spark, out, FLIGHT_LEG_SCHEMA)
 
@@ -44,7 +44,7 @@ WHERE rn = 1
 def current_flight_legs(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current version of every flight: the latest received record per flight key. Written
     as Parquet with one row per key."""
-    out = out_dir or job_dir(spark, "current_flight_legs", sf_dir)
+    out = out_dir or run_dir(spark, "current_flight_legs", sf_dir)
     sink_parquet(latest_per_key(read_flight_legs(spark, sf_dir)), out)
     return scan_parquet(spark, out, FLIGHT_LEG_SCHEMA)
 

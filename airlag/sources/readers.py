@@ -44,6 +44,7 @@ def scan_csv_dir(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFra
     return (
         spark.read.option("header", "true")
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")  # else only the columns in use are compared with the header
         .option("inferSchema", "false")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")

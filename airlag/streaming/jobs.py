@@ -46,6 +46,7 @@ from airlag.streaming.sources import (
     flight_leg_stream,
     line_stream,
     report_row_stream,
+    table_files,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -89,14 +90,14 @@ def run_stage_lines(stream: DataFrame, out_dir: str, header: str = REPORT_HEADER
 def stream_stage_reports(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw report rows of `ontime_reports` into the staged Parquet table."""
     out = out_dir or run_dir(spark, "stream_stage_reports", sf_dir)
-    run_stage_reports(report_row_stream(spark, sf_dir, "ontime_reports.parquet", PARQUET), out)
+    run_stage_reports(report_row_stream(spark, table_files(sf_dir, "ontime_reports"), "*.parquet", PARQUET), out)
     return scan_parquet(spark, f"{out}/table", STAGED_SCHEMA)
 
 
 def stream_stage_lines(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw lines of `ontime_lines` into the staged headerless text table."""
     out = out_dir or run_dir(spark, "stream_stage_lines", sf_dir)
-    run_stage_lines(line_stream(spark, sf_dir, "ontime_lines.parquet", PARQUET), out)
+    run_stage_lines(line_stream(spark, table_files(sf_dir, "ontime_lines"), "*.parquet", PARQUET), out)
     return scan_staged_csv(spark, f"{out}/table")
 
 
@@ -116,7 +117,7 @@ def run_totals_report(stream: DataFrame, keys: tuple[str, ...], totals: list[str
     report_path = f"{out_dir}/report"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink_parquet(finish(batch).coalesce(1), report_path)
+        sink_parquet(finish(batch).repartition(1), report_path)
 
     writer = (running.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
@@ -145,7 +146,7 @@ def run_flight_status_counts(stream: DataFrame, out_dir: str, trigger: dict | No
 
 
 def _flights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return flight_leg_stream(spark, sf_dir, "flight_legs.parquet")
+    return flight_leg_stream(spark, table_files(sf_dir, "flight_legs"))
 
 
 def stream_monthly_departure_stats(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

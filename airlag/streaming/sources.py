@@ -17,6 +17,14 @@ CSV = "csv"
 TEXT = "text"
 
 
+def table_files(folder: str, name: str) -> str:
+    """The table `<folder>/<name>.parquet` as a file stream can read it, be it one file or a folder of them.
+
+    A stream refuses the path of a single file, but takes a pattern that matches only that path.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def _reader(spark: SparkSession, glob: str, max_files_per_trigger: int | None):
     r = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -35,7 +43,7 @@ def report_row_stream(spark: SparkSession, folder: str, glob: str = "*.csv", fmt
     """Raw report rows from files landing in `folder`.
 
     CSV files are read with the fixed 27-column text schema (their first line skipped as the
-    header), and `source_file` is the file name. Parquet files hold rows already read from the
+    header; a file whose header differs stops the stream), and `source_file` is the file name. Parquet files hold rows already read from the
     report files, with their `source_file`.
     """
     reader = _reader(spark, glob, max_files_per_trigger)
@@ -43,6 +51,7 @@ def report_row_stream(spark: SparkSession, folder: str, glob: str = "*.csv", fmt
         return reader.schema(RAW_REPORT_SCHEMA).parquet(folder)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_COLUMNS])
     rows = (reader.schema(text_schema).option("header", "true").option("escape", '"')
+            .option("enforceSchema", "false").option("columnPruning", "false")
             .option("mode", "PERMISSIVE").csv(folder))
     return rows.withColumn("source_file", F.col("_metadata.file_name"))
 

@@ -41,6 +41,10 @@ def test_hot_flight_key(spark, odd):
     audit = revision_audit(hot).where(key).collect()
     assert len(audit) == 1 and audit[0].n_versions >= 4 and audit[0].last_arr_delay == 30.0
     # every delivered row still counts in the published reports
-    rows = top_delayed_carriers(hot, k=100).agg(F.sum(F.col("n_flights"))).first()[0]
-    assert rows is not None
-    assert departure_stats(hot, None).agg(F.sum("cancellation_rate")).first()[0] is not None
+    flown = hot.agg(F.count(F.lit(1)) - F.sum("CANCELLED") - F.sum("DIVERTED")).first()[0]
+    carriers = hot.groupBy("OP_UNIQUE_CARRIER").agg(F.count(F.lit(1)).alias("n"), F.sum("CANCELLED").alias("cancelled"))
+    assert top_delayed_carriers(hot, k=100).agg(F.sum("n_flights")).first()[0] == flown
+    rates = {(r["MONTH"], r["OP_UNIQUE_CARRIER"]): r["cancellation_rate"] for r in departure_stats(hot, None).collect()}
+    sizes = hot.groupBy("MONTH", "OP_UNIQUE_CARRIER").count().collect()
+    cancelled = sum(r["count"] * (rates[r["MONTH"], r["OP_UNIQUE_CARRIER"]] or 0) / 100 for r in sizes)
+    assert round(cancelled) == carriers.agg(F.sum("cancelled")).first()[0]

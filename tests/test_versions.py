@@ -33,13 +33,14 @@ def test_version_job_matches_sql(spark, request, folder, name, sql):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_dedupe_is_idempotent(spark, odd, scratch):
     once = V.dedupe_flight_legs(spark, odd, out_dir=f"{scratch}/a")
-    twice = once.dropDuplicates()
-    assert once.count() == twice.count()
+    once.write.parquet(f"{scratch}/again/flight_legs.parquet")
+    twice = V.dedupe_flight_legs(spark, f"{scratch}/again", out_dir=f"{scratch}/b")
+    assert _rows(once) == _rows(twice)
 
 
 def test_merge_batches_in_any_order_give_the_same_table(spark, odd, scratch):
@@ -82,15 +83,17 @@ def test_merge_stopped_while_replacing_partitions_resumes_from_staging(spark, od
     early, late = flights.where(F.col("RECEIVED_AT") < cut), flights.where(F.col("RECEIVED_AT") >= cut)
     root = f"{scratch}/current"
     merge_into_current(spark, root, early, batch_id="initial")
-    assert not os.path.exists(staging_path(root, "initial"))  # removed once committed
     # the later batch was staged, then the job stopped while replacing partitions and one
     # touched month was lost
-    stage_merge(spark, root, late, "later")
+    stage_merge(spark, root, late, staging_path(root, "later", "stopped"))
     month = late.select(F.date_format("FL_DATE", "yyyy-MM")).first()[0]
     shutil.rmtree(os.path.join(table_path(root), f"flight_month={month}"))
     merge_into_current(spark, root, late, batch_id="later")
     assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights))
-    # only touched months are rewritten: an untouched month keeps its files
+    # what the stopped job left is still there when more deliveries come with the same batch id
+    newer = flights.limit(5).withColumn("RECEIVED_AT", F.col("RECEIVED_AT") + F.expr("interval 1 year"))
+    merge_into_current(spark, root, newer, batch_id="later")
+    assert _rows(read_current(spark, root)) == _rows(latest_per_key(flights.unionByName(newer)))
     months = sorted(d for d in os.listdir(table_path(root)) if d.startswith("flight_month="))
     assert len(months) >= 6
 
