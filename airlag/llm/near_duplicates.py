@@ -8,7 +8,7 @@ the sequence of a tree puts those with the longest common prefix side by side.
    longest prefix with it. Pairs whose full shingle sets are similar enough are links, and links
    form components. This settles nearly all of a large group of copies with one pair per text.
 2. The rest: texts that share at least the shortest prefix in some tree but lie in different
-   components are compared by their whole signatures, and the likely ones by their full sets. In
+   components are compared by their whole signatures, and likely ones by their full sets. In
    a crowded region the prefix required grows, so that regions stay small where texts are many.
 
 A pair at the least similarity of 0.8 shares four of a tree's values with probability 0.41, hence
@@ -20,20 +20,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.llm.components import connected_components
+from airlag.llm.components import connected_components, local_forest
 from airlag.llm.tables import whole_groups, written
 from airlag.llm.words import mix64, shingle_fingerprints, shingle_sets, text_chunks, word_fingerprints
 
 TREES = 24
 VALUES = 8  # MinHash values in the sequence of a tree
 DEPTHS = (4, 6, 8)
-REGION_ROWS = 1024
+REGION_ROWS = 4096
 #: Signatures estimate the similarity with a standard deviation of 0.03 at 0.8.
 ESTIMATE_MARGIN = 0.1
 
@@ -93,15 +94,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.tile(shared[at], 2).astype(np.int32))], names=["id", "other", "shared"])
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of one region (rows sorted by region) in different components whose signatures agree enough.
+def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The texts of each region whose signature agrees enough with one of another component there.
 
-    A pair is given only by the first tree in which it shares the shortest prefix.
+    A pair counts only in the first tree in which it shares the shortest prefix.
     """
     for rows in whole_groups(batches):
         region, tree, ids, component, side, crossed = (rows[i].to_numpy() for i in range(6))
         signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
-        first = np.arange(len(ids))
+        first, found = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
         for step in range(1, len(ids)):
             first = first[first + step < len(ids)]
             first = first[region[first] == region[first + step]]
@@ -113,8 +114,34 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
                 same = signature[part] == signature[part + step]
                 likely = same.mean(axis=1) >= least
                 part, same = part[likely], same[likely].reshape(-1, TREES, VALUES)[:, :, : DEPTHS[0]].all(axis=2)
-                part = part[same.argmax(axis=1) == tree[part]] if len(part) else part
-                low, high = np.minimum(ids[part], ids[part + step]), np.maximum(ids[part], ids[part + step])
+                part = part[same.argmax(axis=1) == tree[part]]
+                found[part] = found[part + step] = True
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (region, ids, component)],
+                                         names=["region", "id", "component"])
+
+
+def _links_across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between components in each region, from the full sets; no more than it takes to connect them."""
+    for rows in whole_groups(batches):
+        region = rows["region"].to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(region[1:] != region[:-1]) + 1), len(region)]):
+            part = rows.slice(start, end - start).combine_chunks()
+            ids, component, sets = part["id"].to_numpy(), part["component"].to_numpy(), part["shingles"].combine_chunks()
+            sizes = np.diff(sets.offsets.to_numpy())
+            places = np.cumsum(np.append(0, sizes))
+            shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+            names, counts = np.unique(component, return_counts=True)
+            held, a, b = np.zeros(len(shingles), dtype=bool), [], []
+            for row in np.flatnonzero(component != names[counts.argmax()]):
+                own = shingles[places[row]: places[row + 1]]
+                held[own] = True
+                common = np.add.reduceat(held[shingles], places[:-1], dtype=np.int64)
+                held[own] = False
+                alike = (100 * common >= percent * (sizes + sizes[row] - common)) & (component != component[row])
+                b.append(ids[alike])
+                a.append(np.full(len(b[-1]), ids[row]))
+            if sum(map(len, a)):
+                low, high = local_forest(np.concatenate(a), np.concatenate(b))
                 yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
 
@@ -127,11 +154,15 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 [batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], names=["id", "shingles"])
 
 
+def shingle_table(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the texts with these ids, from the whole texts."""
+    return written(texts.join(ids.distinct(), "id", "left_semi").mapInArrow(
+        partial(_sets, width=width), "id long, shingles array<long>"), "sets")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets, built from the whole texts, reach the similarity."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(partial(_sets, width=width),
-                                                                 "id long, shingles array<long>"), "sets")
+    """The pairs whose full shingle sets reach the similarity."""
+    sets = shingle_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts, width)
     joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
@@ -168,7 +199,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     groups = connected_components(links)
 
     rest = _across_components(firsts, groups, (percent / 100) - ESTIMATE_MARGIN)
-    more = written(confirmed(rest, texts, width, percent), "links")
+    sets = shingle_table(rest.select("id"), texts, width)
+    more = written(rest.join(sets, "id").select("region", "id", "component", "shingles")
+                   .repartition("region").sortWithinPartitions("region")
+                   .mapInArrow(partial(_links_across, percent=percent), "a long, b long"), "links")
     if more.head(1):
         groups = connected_components(links.unionByName(more))
 
@@ -180,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
 
 def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Likely pairs of different components that share a prefix in some tree."""
+    """(region, id, component) of texts that are likely similar to one of another component in a region."""
     rows = (firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
             .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))))
     rows = rows.select("id", "component", "tree", "signature")
@@ -198,7 +232,7 @@ def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> Da
         small = F.lit(True) if last else F.col("size") <= REGION_ROWS
         found.append(rows.where(small))
         rows = rows.where(~small).drop("region", "size")
-    pairs = None
+    likely = None
     for part in found:
         # A region beyond the limit even at the full depth is compared block by block.
         blocks = F.ceil(F.col("size") / REGION_ROWS).cast("int")
@@ -208,9 +242,9 @@ def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> Da
                  .withColumn("crossed", F.col("side") != F.col("with")))
         split = (split.select("region", "tree", "id", "component", "side", "crossed", "signature")
                  .repartition("region").sortWithinPartitions("region"))
-        likely = split.mapInArrow(partial(_likely_pairs, least=least), "a long, b long")
-        pairs = likely if pairs is None else pairs.unionByName(likely)
-    return written(pairs.distinct(), "likely")
+        rows = split.mapInArrow(partial(_likely_rows, least=least), "region long, id long, component long")
+        likely = rows if likely is None else likely.unionByName(rows)
+    return written(likely, "likely")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
