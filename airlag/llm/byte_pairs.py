@@ -26,7 +26,7 @@ from airlag.llm.words import span_fingerprints, text_chunks
 #: How byte-level tokenizers of this family split a text into words, within which bytes merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pieces that a task remembers; when there are more it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 500_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -37,7 +37,7 @@ def byte_of_character() -> dict[str, int]:
 
 
 class BytePairs(dict):
-    """A byte-level vocabulary. As a mapping it remembers the token ids of pieces of text."""
+    """A byte-level vocabulary. As a mapping it remembers the token ids of pieces of text, as int32 bytes."""
 
     def __init__(self, file_text: str):
         """`file_text` is the JSON text of a tokenizer file."""
@@ -78,12 +78,25 @@ class BytePairs(dict):
         if not new:
             return
         new = list(new)
-        split = [[] if piece in self.special else self.words.findall(piece.decode()) for piece in new]
-        ids, sizes = self.merged([word.encode() for words in split for word in words])
-        ends = np.cumsum(np.append(0, sizes))[np.cumsum([0, *map(len, split)])].tolist()
-        ids = ids.tolist()
-        self.update((piece, ids[a:b]) for piece, (a, b) in zip(new, pairwise(ends)))
-        self.update((piece, [self.special[piece]]) for piece in new if piece in self.special)
+        words, counts = [], []
+        for piece in new:
+            found = self.split(piece)
+            words += found
+            counts.append(len(found))
+        ids, sizes = self.merged(words)
+        ends = (4 * np.append(0, np.cumsum(sizes))[np.cumsum([0, *counts])]).tolist()
+        raw = ids.astype(np.int32).tobytes()
+        self.update(zip(new, [raw[a:b] for a, b in pairwise(ends)]))
+        self.update((mark, np.int32(i).tobytes()) for mark, i in self.special.items())
+
+    def split(self, piece: bytes) -> list[bytes]:
+        """The words of a piece, within which bytes merge."""
+        if piece.isalpha() or piece[:1] == b" " and piece[1:].isalpha():  # ASCII letters: the usual case
+            return [piece]
+        text = piece.decode()
+        if text.isalpha() or text[0] == " " and text[1:].isalpha():
+            return [piece]
+        return [word.encode() for word in self.words.findall(text)]
 
     def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and how many each has.
@@ -122,7 +135,7 @@ class BytePairs(dict):
             bounds = self.bounds(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)])) if raw else []
             split.append([raw[a:b] for a, b in pairwise(bounds)])
         self.learn(list(chain.from_iterable(split)))
-        return [[i for piece in pieces for i in self[piece]] for pieces in split]
+        return [np.frombuffer(b"".join([self[piece] for piece in pieces]), dtype=np.int32).tolist() for pieces in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of these tokens; ids outside the vocabulary have none."""
@@ -162,8 +175,8 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             pieces = [raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
             pairs.learn(pieces)
             found = [pairs[piece] for piece in pieces]
-            known = np.array(list(chain.from_iterable(found)), dtype=np.int32)
-            places = np.cumsum([0, *map(len, found)])
+            known = np.frombuffer(b"".join(found), dtype=np.int32)
+            places = np.cumsum([0, *map(len, found)]) // 4
             sizes = np.diff(places)[which]
             sums = np.append(0, np.cumsum(sizes))
             ids = known[np.repeat(places[which] - sums[:-1], sizes) + np.arange(sums[-1])]
@@ -184,7 +197,7 @@ def encode_texts(texts: DataFrame, pairs: BytePairs, id_col: str = "doc_id", tex
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [shared.value.decode(row.values.to_pylist() if row.is_valid else []) for row in batch.column(1)]
+        texts = [shared.value.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []) for row in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["id", "token_ids", "text"])
 
 
