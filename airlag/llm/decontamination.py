@@ -29,7 +29,7 @@ from airlag.llm.words import shingle_fingerprints, text_chunks, word_fingerprint
 WIDTH = 5
 RADIUS = 11
 LEAST_SIMILARITY = 0.8
-SIZE_RATIO = 1.25  # between neighbouring window sizes
+SIZE_RATIO = 1.5  # between neighbouring window sizes
 #: Items compared in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 2000
 
