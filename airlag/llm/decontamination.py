@@ -32,6 +32,8 @@ LEAST_SIMILARITY = 0.8
 SIZE_RATIO = 1.5  # between neighbouring window sizes
 #: Items compared in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 2000
+#: Text fingerprinted at a time: its running sums then fit the processor's cache.
+BLOCK_BYTES = 1 << 16
 
 _PUNCTUATION = np.arange(256, dtype=np.uint8)
 _PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -40,20 +42,23 @@ _NEAR = np.array([sum(1 << i for i in bits) for n in range(3) for bits in combin
 
 def item_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, shingles of five words, their offsets by text), without case and ASCII punctuation."""
-    for first, _, data, offsets in text_chunks(pc.utf8_lower(texts)):
+    for first, _, data, offsets in text_chunks(pc.utf8_lower(texts), BLOCK_BYTES):
         yield first, *shingle_fingerprints(*word_fingerprints(_PUNCTUATION[data], offsets), WIDTH)
 
 
 def sim_hashes(shingles: np.ndarray, size: int, ones: np.ndarray | None = None) -> np.ndarray:
     """The fingerprint of every `size` consecutive shingles: each bit as in most of them."""
-    ones = bit_sums(shingles) if ones is None else ones
+    ones = bit_sums(shingles, size) if ones is None else ones
     return np.packbits(ones[size:] - ones[:-size] > size // 2, axis=1).view(np.uint64)[:, 0]
 
 
-def bit_sums(shingles: np.ndarray) -> np.ndarray:
-    """How many of the shingles before each place have each bit set, modulo 2**16."""
-    sums = np.zeros((len(shingles) + 1, 64), dtype=np.uint16)
-    np.cumsum(np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.uint16, out=sums[1:])
+def bit_sums(shingles: np.ndarray, largest: int) -> np.ndarray:
+    """How many of the shingles before each place have each bit set.
+
+    The sums wrap around in the smallest type whose differences are right for `largest` shingles.
+    """
+    sums = np.zeros((len(shingles) + 1, 64), dtype=np.min_scalar_type(largest))
+    np.cumsum(np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=sums.dtype, out=sums[1:])
     return sums
 
 
@@ -105,7 +110,7 @@ def _find(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
     for batch in batches:
         ids, found = batch.column(0), {}
         for first, shingles, offsets in item_shingles(batch.column(1)):
-            ones = bit_sums(shingles)
+            ones = bit_sums(shingles, max((group.size for group in probes), default=1))
             for group in probes:
                 if len(shingles) < group.size:
                     continue
