@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlag.functions.status import is_cancelled
@@ -177,3 +177,37 @@ def tail_daily_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Legs and carried-over delay per aircraft and day, over the current version of each
     flight."""
     return tail_daily(latest_per_key(read_flight_legs(spark, sf_dir)))
+
+
+ON_TIME_PERFORMANCE_SQL = f"""
+SELECT *, n_on_time / n_flights AS on_time_share,
+       CAST(row_number() OVER (PARTITION BY MONTH ORDER BY n_on_time / n_flights DESC, OP_UNIQUE_CARRIER) AS INTEGER)
+         AS position
+FROM (SELECT MONTH, OP_UNIQUE_CARRIER, count(*) AS n_flights,
+             count(*) FILTER (WHERE CANCELLED IS DISTINCT FROM 1 AND DIVERTED IS DISTINCT FROM 1 AND ARR_DELAY < 15)
+               AS n_on_time
+      FROM ({CURRENT_FLIGHT_LEGS_SQL}) GROUP BY MONTH, OP_UNIQUE_CARRIER)
+"""
+
+ON_TIME_MINUTES = 15
+
+
+def punctuality(flights: DataFrame) -> DataFrame:
+    """Per month and carrier: flights, those that arrived less than 15 minutes late, their share, and
+    the carrier's position in the month by that share (ties by carrier code).
+
+    Cancelled and diverted flights, and those without an arrival delay, are not on time.
+    """
+    flown = ~F.col("CANCELLED").eqNullSafe(1) & ~F.col("DIVERTED").eqNullSafe(1)
+    shares = flights.groupBy("MONTH", "OP_UNIQUE_CARRIER").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(flown & (F.col("ARR_DELAY") < ON_TIME_MINUTES)).alias("n_on_time"),
+    ).withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))
+    best_first = Window.partitionBy("MONTH").orderBy(F.col("on_time_share").desc(), "OP_UNIQUE_CARRIER")
+    return shares.withColumn("position", F.row_number().over(best_first))
+
+
+def on_time_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of flights that arrive less than 15 minutes late, per month and carrier, over the
+    current version of each flight."""
+    return punctuality(latest_per_key(read_flight_legs(spark, sf_dir)))

@@ -22,6 +22,7 @@ CASES = [
     ("late_receipt_summary", V.LATE_RECEIPT_SUMMARY_SQL),
     ("revision_audit", V.REVISION_AUDIT_SQL),
     ("tail_daily_legs", V.TAIL_DAILY_LEGS_SQL),
+    ("on_time_performance", V.ON_TIME_PERFORMANCE_SQL),
 ]
 
 
