@@ -108,22 +108,27 @@ def _train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["gram_weights", "log_odds", "offset", "toxic", "clean"])
 
 
-def learn_toxicity(texts: DataFrame, label_col: str = "toxic", text_col: str = "text", key: str = "doc_id",
-                   per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
+def learn_toxicity(texts: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col: str = "text",
+                   key: str = "doc_id", per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
     """Fit the model on about `per_label` texts of each label 0 and 1 (all, where there are fewer).
 
-    Rows without a label or a text are left out. If only one label occurs, the model gives every
-    text the same score: the share of toxic texts. `key` only chooses the sample.
+    Rows of `texts` and `labels` belong together by `key`, which also chooses the sample. Texts
+    without a label, null texts and repeated rows are left out. If only one label occurs, the model
+    gives every text the same score: the share of toxic texts.
     """
-    rows = texts.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
-                        F.col(key).alias("key")).where("label in (0, 1) and text is not null")
-    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = texts.select(F.col(key).alias("key"), F.col(text_col).alias("text")).where("text is not null")
+    known = labels.select(F.col(key).alias("key"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    # Chosen by key before any text is read, so that only the chosen texts are moved.
+    known = known.join(texts.select("key"), "key", "left_semi").groupBy("key").agg(F.max("label").alias("label")).persist()
+    sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     odds = float(np.log((toxic + 0.5) / (clean + 0.5)))
-    sample = bounded_sample(rows, "key", per_label, per="label").select("label", "text")
+    chosen = F.broadcast(bounded_sample(known, "key", per_label, per="label"))
+    sample = texts.join(chosen, "key").dropDuplicates(["key"]).select("label", "text")
     trained = (sample.mapInArrow(_bags, "label int, buckets array<int>, shares array<float>").repartition(1)
                .mapInArrow(_train_task, "gram_weights binary, log_odds binary, offset double, toxic long, clean long")
                .first())
+    known.unpersist()
     if trained is None:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32), odds)
     # The sample holds other shares of the labels than the table does.
@@ -179,8 +184,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the documents that have a toxicity label and are not held out."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(~held_out())
-    return learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return learn_toxicity(docs, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,7 +212,8 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs):
 def test_toxicity_of_held_out_and_misspelt_texts(spark):
     insults = ["blockhead", "numbskull", "dunderhead"]  # mild stand-ins
     rows = [(i, f"{words(i, 30)} {insults[i % 3] if i % 2 else ''} {words(i + 9, 30)}", i % 2) for i in range(600)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(known, known)
     tests = [(1, f"{words(5001, 30)} blockheads {words(5002, 30)}"), (2, words(5003, 60)), (3, None), (4, ""), (5, "!")]
     scores = {i: r["score"] for i, r in by_id(toxicity.score_toxicity(
         spark.createDataFrame(tests, "doc_id long, text string"), model)).items()}
