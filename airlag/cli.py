@@ -3,7 +3,7 @@
     airlag stage  --input RAW --output STAGED [--layout name|position] [--partitions N]
     airlag report --staged STAGED --output OUT [--format parquet|text] [--profile reported|operated]
                   [--carriers AA,DL] [--k 10] [--min-flights 500]
-    airlag run    JOB --input TABLES --output OUT
+    airlag run    JOB --input TABLES --output OUT [--set partitions=64] [--set 'carriers=["AA","DL"]']
     airlag stream KIND --landing DIR --output OUT [--every "1 minute"] [--max-files N]
 
 `stage` reads monthly CSV files (by name, header checked per file) or their lines (by
@@ -11,7 +11,7 @@ position) and writes the staged table: Parquet for `name`, headerless text for `
 `report` reads the staged table once and writes `OUT/query1` and `OUT/query2`. `run` runs one
 job over a folder of input tables (flight_legs.parquet, ontime_reports.parquet,
 ontime_lines.parquet); jobs that write put their outputs under OUT, the others save their
-result to OUT as Parquet. `stream` processes files landing in a folder: once (default) or on
+result to OUT as Parquet; `--set` gives a parameter of the job, as JSON or plain text. `stream` processes files landing in a folder: once (default) or on
 a processing-time trigger until stopped. Every command replaces its earlier outputs, so a
 retried step gives the same files. Session settings (cores, memory, checkpoint folder) come
 from spark-submit.
@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from airlag.plans import pipeline, quality, reports, sketches, staging, versions
+from airlag.plans import pipeline, quality, reports, schedules, sketches, staging, versions
 from airlag.plans.pipeline import PARQUET, TEXT, run_reports
 from airlag.plans.staging import stage_csv_files, stage_text_files
 from airlag.schema import DEFAULT_STAGING_PARTITIONS, DEFAULT_TOP_K, PROFILES, REPORTED
@@ -48,8 +50,11 @@ JOBS = {
         (sketches, ["approx_dep_delay_quantiles", "approx_arr_delay_quantiles", "approx_distinct_tails"]),
         (versions, ["dedupe_flight_legs", "current_flight_legs", "merge_flight_revisions",
                     "monthly_departure_stats_current", "top_delayed_carriers_current", "late_receipt_summary",
-                    "revision_audit", "tail_daily_legs"]),
-        (staging, ["stage_flights_by_name", "stage_flights_by_position", "stage_flights_by_report_month"]),
+                    "revision_audit", "tail_daily_legs", "on_time_performance"]),
+        (schedules, ["report_restatement", "carrier_delay_against_peers", "chronically_delayed_flights",
+                     "airport_directory"]),
+        (staging, ["stage_flights_by_name", "stage_flights_by_position", "stage_flights_by_report_month",
+                   "staging_partition_report"]),
         (quality, ["raw_field_profile", "header_lines_by_file", "malformed_line_quarantine",
                    "validate_flight_records", "count_flight_rows"]),
         (pipeline, ["reports_from_raw_reports", "reports_from_raw_lines"]),
@@ -95,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--input", required=True)
     run.add_argument("--output", required=True)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters")
     stream = sub.add_parser("stream", help="process files landing in a folder")
     stream.add_argument("kind", choices=sorted(STREAMS))
     stream.add_argument("--landing", required=True)
@@ -105,14 +111,27 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def run_job(spark: SparkSession, name: str, folder: str, output: str) -> None:
+def _job_parameters(name: str, given: list[str]) -> dict:
+    """Parameters of a job from NAME=VALUE texts; a time is given in ISO form."""
+    known, values = inspect.signature(JOBS[name]).parameters, {}
+    for key, _, text in (g.partition("=") for g in given):
+        if key not in known or key in ("spark", "sf_dir", "out_dir"):
+            raise SystemExit(f"{name} has no parameter '{key}'")
+        try:
+            values[key] = datetime.fromisoformat(text) if isinstance(known[key].default, datetime) else json.loads(text)
+        except json.JSONDecodeError:
+            values[key] = text
+    return values
+
+
+def run_job(spark: SparkSession, name: str, folder: str, output: str, parameters: list[str] = ()) -> None:
     """Run one batch job; a job that writes keeps its own layout under `output`, another job's
     result is saved to `output` as Parquet."""
-    job = JOBS[name]
+    job, given = JOBS[name], _job_parameters(name, parameters)
     if "out_dir" in inspect.signature(job).parameters:
-        job(spark, folder, out_dir=output)
+        job(spark, folder, out_dir=output, **given)
     else:
-        sink_parquet(job(spark, folder), output)
+        sink_parquet(job(spark, folder, **given), output)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -129,7 +148,7 @@ def main(argv: list[str] | None = None) -> int:
         run_reports(spark, args.staged, args.format, args.output, args.profile, carriers, args.k,
                     args.min_flights).count()
     elif args.command == "run":
-        run_job(spark, args.job, args.input, args.output)
+        run_job(spark, args.job, args.input, args.output, args.parameters)
     else:
         read, start = STREAMS[args.kind]
         trigger = {"processingTime": args.every} if args.every else None

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.schema import FLIGHT_KEY
@@ -81,8 +81,8 @@ def revision_audit(flights: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataF
     return audit.withColumn("arr_delay_change", F.col("last_arr_delay") - F.col("first_arr_delay"))
 
 
-def late_receipts(flights: DataFrame, days_after_month: int = 30) -> DataFrame:
-    """Per flight month (from FL_DATE) and carrier: rows, rows received late, and their share.
+def received_late(days_after_month: int = 30) -> Column:
+    """Whether a flight record came too late for the report of its month.
 
     A record is late when RECEIVED_AT is at or after midnight UTC `days_after_month` days after
     the first day of the month following the flight's month. Times compare as microseconds
@@ -90,8 +90,12 @@ def late_receipts(flights: DataFrame, days_after_month: int = 30) -> DataFrame:
     """
     next_month = F.add_months(F.trunc("FL_DATE", "month"), 1)
     deadline_days = F.unix_date(F.date_add(next_month, days_after_month))
-    late = F.unix_micros("RECEIVED_AT") >= deadline_days.cast("long") * F.lit(86_400_000_000)
+    return F.unix_micros("RECEIVED_AT") >= deadline_days.cast("long") * F.lit(86_400_000_000)
+
+
+def late_receipts(flights: DataFrame, days_after_month: int = 30) -> DataFrame:
+    """Per flight month (from FL_DATE) and carrier: rows, rows received late, and their share."""
     return flights.groupBy(F.month("FL_DATE").alias("flight_month"), "OP_UNIQUE_CARRIER").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(late).alias("n_late"),
+        F.count_if(received_late(days_after_month)).alias("n_late"),
     ).withColumn("late_share", F.col("n_late") / F.col("n_rows"))
