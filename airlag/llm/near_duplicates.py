@@ -217,11 +217,12 @@ def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> Da
     """(region, id, component) of texts that are likely similar to one of another component in a region."""
     rows = (firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
             .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))))
-    rows = rows.select("id", "component", "tree", "signature")
+    # Only a tree's own sequence travels until it is known which rows are compared.
+    key = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * VALUES))
+    rows = rows.select("id", "component", "tree", key.alias("key"))
     found = []
     for depth in DEPTHS:
-        prefix = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * depth))
-        rows = rows.withColumn("region", F.xxhash64("tree", prefix))
+        rows = rows.withColumn("region", F.xxhash64("tree", F.substring("key", 1, 2 * depth)))
         regions = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
                                               F.max("component").alias("high")).where("low < high"))
         # Two component labels or more: only there can an undiscovered link lie.
@@ -236,7 +237,7 @@ def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> Da
     for part in found:
         # A region beyond the limit even at the full depth is compared block by block.
         blocks = F.ceil(F.col("size") / REGION_ROWS).cast("int")
-        split = (part.withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        split = (part.join(firsts, "id").withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
                  .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
                  .withColumn("region", F.xxhash64("region", F.least("side", "with"), F.greatest("side", "with")))
                  .withColumn("crossed", F.col("side") != F.col("with")))
