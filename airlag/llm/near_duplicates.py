@@ -8,7 +8,7 @@ the sequence of a tree puts those with the longest common prefix side by side.
    longest prefix with it. Pairs whose full shingle sets are similar enough are links, and links
    form components. This settles nearly all of a large group of copies with one pair per text.
 2. The rest: texts that share at least the shortest prefix in some tree but lie in different
-   components are compared by their whole signatures, and likely ones by their full sets. In
+   components are compared by short sketches of their signatures, and likely ones by their full sets. In
    a crowded region the prefix required grows, so that regions stay small where texts are many.
 
 A pair at the least similarity of 0.8 shares four of a tree's values with probability 0.41, hence
@@ -19,7 +19,7 @@ in one of 24 trees with probability 0.999997; at six and eight values, in region
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,8 +35,10 @@ TREES = 24
 VALUES = 8  # MinHash values in the sequence of a tree
 DEPTHS = (4, 6, 8)
 REGION_ROWS = 4096
-#: Signatures estimate the similarity with a standard deviation of 0.03 at 0.8.
-ESTIMATE_MARGIN = 0.1
+#: Sketches estimate the similarity with a standard deviation of 0.034 at 0.8.
+ESTIMATE_MARGIN = 0.12
+#: Size of the bitmap that tells which texts are compared: 8 MB, whatever the number of texts.
+FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(29)
 _FACTORS = _random.integers(0, 1 << 31, TREES * VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -94,14 +96,33 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.tile(shared[at], 2).astype(np.int32))], names=["id", "other", "shared"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A quarter of each signature's size: two bits of every value, then 16 bits for each tree's shortest prefix."""
+    for batch in batches:
+        if batch.num_rows:
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=">u2").reshape(batch.num_rows, -1)
+            bits = np.packbits(np.stack([values & 2, values & 1], axis=2).reshape(batch.num_rows, -1) > 0, axis=1)
+            prefixes = np.zeros((batch.num_rows, TREES), dtype=np.uint64)
+            for i in range(DEPTHS[0]):
+                prefixes = mix64(prefixes * np.uint64(65599) + values[:, i::VALUES].astype(np.uint64))
+            both = np.hstack([bits, (prefixes >> np.uint64(48)).astype(np.uint16).view(np.uint8)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in both], pa.binary())],
+                                             names=["id", "sketch"])
+
+
 def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """The texts of each region whose signature agrees enough with one of another component there.
+    """The texts of each region whose sketch agrees enough with one of another component there.
 
-    A pair counts only in the first tree in which it shares the shortest prefix.
+    A pair counts only in the first tree in which it shares a region of the shortest prefix. Trees
+    where that region was crowded and divided further don't settle a pair, as it may be divided too.
     """
+    most_unequal = TREES * VALUES * (1 - (3 * least + 1) / 4)  # two bits agree by chance in a quarter of cases
+    pairs_of_bits = np.uint64(0x5555555555555555)
     for rows in whole_groups(batches):
-        region, tree, ids, component, side, crossed = (rows[i].to_numpy() for i in range(6))
-        signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
+        region, tree, ids, component, side, crossed, crowded = (rows[i].to_numpy() for i in range(7))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        values = sketch[:, : TREES * VALUES // 4].copy().view(np.uint64)
+        prefixes = sketch[:, TREES * VALUES // 4:].copy().view(np.uint16)
         first, found = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
         for step in range(1, len(ids)):
             first = first[first + step < len(ids)]
@@ -111,10 +132,12 @@ def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
             second = first + step
             wanted = first[(component[first] != component[second]) & (~crossed[first] | (side[first] != side[second]))]
             for part in np.array_split(wanted, len(wanted) // 20_000 + 1):
-                same = signature[part] == signature[part + step]
-                likely = same.mean(axis=1) >= least
-                part, same = part[likely], same[likely].reshape(-1, TREES, VALUES)[:, :, : DEPTHS[0]].all(axis=2)
-                part = part[same.argmax(axis=1) == tree[part]]
+                unequal = values[part] ^ values[part + step]
+                unequal = np.bitwise_count((unequal | (unequal >> np.uint64(1))) & pairs_of_bits).sum(axis=1)
+                part = part[unequal <= most_unequal]
+                settled = prefixes[part] == prefixes[part + step]
+                settled &= (crowded[part][:, None] >> np.arange(TREES)) & 1 == 0
+                part = part[~settled.any(axis=1) | (settled.argmax(axis=1) == tree[part])]
                 found[part] = found[part + step] = True
         yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (region, ids, component)],
                                          names=["region", "id", "component"])
@@ -155,8 +178,19 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def shingle_table(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the texts with these ids, from the whole texts."""
-    return written(texts.join(ids.distinct(), "id", "left_semi").mapInArrow(
+    """(id, shingles) of the texts with these ids, from the whole texts, and of a few others.
+
+    Texts never travel: each task looks its ids up in a bitmap of fixed size. The more ids there
+    are, the more other texts pass as well; joins on the id leave them out.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = (ids.select(bucket.alias("bucket"), bit.alias("bit")).distinct().repartition("bucket")
+               .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    wanted = (texts.withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
+              .where(F.getbit(byte, (bit % 8).cast("int")) == 1))
+    return written(wanted.select("id", "text").mapInArrow(
         partial(_sets, width=width), "id long, shingles array<long>"), "sets")
 
 
@@ -217,35 +251,31 @@ def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> Da
     """(region, id, component) of texts that are likely similar to one of another component in a region."""
     rows = (firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
             .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))))
-    # Only a tree's own sequence travels until it is known which rows are compared.
-    key = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * VALUES))
-    rows = rows.select("id", "component", "tree", key.alias("key"))
-    found = []
+    found, crowded = [], []
     for depth in DEPTHS:
-        rows = rows.withColumn("region", F.xxhash64("tree", F.substring("key", 1, 2 * depth)))
+        # Only the hash of a tree's prefix travels until it is known which rows are compared.
+        prefix = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * depth))
+        rows = rows.select("id", "component", "tree", F.xxhash64("tree", prefix).alias("region"))
         regions = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
                                               F.max("component").alias("high")).where("low < high"))
         # Two component labels or more: only there can an undiscovered link lie.
-        rows = rows.join(regions.select("region", "size"), "region")
-        last = depth == DEPTHS[-1]
-        if not last:
-            rows = written(rows, "regions")
-        small = F.lit(True) if last else F.col("size") <= REGION_ROWS
+        rows = written(rows.join(regions.select("region", "size"), "region"), "regions")
+        small = F.lit(depth == DEPTHS[-1]) | (F.col("size") <= REGION_ROWS)
         found.append(rows.where(small))
-        rows = rows.where(~small).drop("region", "size")
-    likely = None
-    for part in found:
-        # A region beyond the limit even at the full depth is compared block by block.
-        blocks = F.ceil(F.col("size") / REGION_ROWS).cast("int")
-        split = (part.join(firsts, "id").withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-                 .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .withColumn("region", F.xxhash64("region", F.least("side", "with"), F.greatest("side", "with")))
-                 .withColumn("crossed", F.col("side") != F.col("with")))
-        split = (split.select("region", "tree", "id", "component", "side", "crossed", "signature")
-                 .repartition("region").sortWithinPartitions("region"))
-        rows = split.mapInArrow(partial(_likely_rows, least=least), "region long, id long, component long")
-        likely = rows if likely is None else likely.unionByName(rows)
-    return written(likely, "likely")
+        crowded.append(rows.where(~small).select("id", "component", "tree"))
+        rows = crowded[-1].join(firsts, "id")
+    divided = crowded[0].groupBy("id").agg(F.expr("bit_or(shiftleft(1, tree))").alias("crowded"))
+    sketches = written(firsts.mapInArrow(_sketches, "id long, sketch binary"), "sketches").join(divided, "id", "left")
+    # A region beyond the limit even at the full depth is compared block by block.
+    blocks = F.ceil(F.col("size") / REGION_ROWS).cast("int")
+    split = (reduce(DataFrame.unionByName, found).join(sketches, "id")
+             .withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("region", F.xxhash64("region", F.least("side", "with"), F.greatest("side", "with")))
+             .select("region", "tree", "id", "component", "side", (F.col("side") != F.col("with")).alias("crossed"),
+                     F.coalesce("crowded", F.lit(0)).alias("crowded"), "sketch")
+             .repartition("region").sortWithinPartitions("region"))
+    return written(split.mapInArrow(partial(_likely_rows, least=least), "region long, id long, component long"), "likely")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
