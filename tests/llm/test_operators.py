@@ -168,6 +168,21 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, odd_docs):
     assert decontamination.find_benchmark_items(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_just_above_the_least_similarity_are_found(spark):
+    items, texts = [], []
+    for i in range(600):
+        item = [f"{i}w{j}" for j in range((49, 54, 98)[i % 3])]  # 45, 50 and 94 shingles
+        copy = item.copy()
+        for at in (20, 60)[: 1 + (i % 3 == 2)]:
+            copy[at + i // 3 % 10] = "new"
+        items.append((i, " ".join(item)))
+        texts.append((i, f"{words(i, 30)} {' '.join(copy)} {words(i + 1, 30)}"))
+    found = decontamination.find_benchmark_items(spark.createDataFrame(texts, "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(600)}
+    assert all(0.8 <= r["similarity"] < 0.82 for r in found)
+
+
 def test_fingerprints_within_the_radius_are_all_found():
     random_ = np.random.default_rng(1)
     prints = random_.integers(0, 1 << 63, 40, dtype=np.uint64)
