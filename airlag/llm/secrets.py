@@ -149,8 +149,11 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     for first, _, data, offsets in text_chunks(texts):
         lower = _LOWER[data].tobytes()
         places = [m.start() for name in _NAMES for m in re.finditer(name, lower)]
-        edges = np.diff(np.concatenate([[0], _IN_TOKEN[data], [0]]).astype(np.int8))
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        inside = np.concatenate([[False], _IN_TOKEN[data], [False]])
+        border = np.zeros(len(data) + 1, dtype=bool)  # a text never continues the token before it
+        border[offsets] = True
+        starts = np.flatnonzero(inside[1:] & (border | ~inside[:-1]))
+        ends = np.flatnonzero(inside[:-1] & (border | ~inside[1:]))
         places = np.concatenate([places, starts[ends - starts >= 16]]).astype(np.int64)
         for row in np.unique(np.searchsorted(offsets, places, side="right") - 1):
             yield first + int(row), texts[first + int(row)].as_py()

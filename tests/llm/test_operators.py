@@ -119,6 +119,16 @@ def test_secrets_by_pattern_and_by_format(spark, odd_docs):
     assert secrets.mask_secrets(odd_docs, formats).collect() == odd_docs.collect()
 
 
+def test_secrets_beside_a_text_that_ends_in_a_letter(spark):
+    key = "AKIA" + "ABCDEFGH" * 2  # made up for the test
+    docs = spark.createDataFrame([(1, "abc"), (2, key), (3, ""), (4, "0a" * 20), (5, "x")], "doc_id long, text string").coalesce(1)
+    formats = secrets.SecretFormats([], [])
+    found = by_id(secrets.find_secrets(docs, formats))
+    assert [[s["kind"] for s in found[i]["spans"]] for i in range(1, 6)] == [[], ["access"], [], ["hex"], []]
+    assert [r["text"] for r in secrets.mask_secrets(docs, formats).collect()] == [
+        "abc", "<access removed>", "", "<hex removed>", "x"]
+
+
 def test_token_round_trip_and_agreement_with_the_tokenizer_file(odd_docs, spark):
     tokenizers = pytest.importorskip("tokenizers")
     pick = random.Random(3)
