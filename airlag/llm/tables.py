@@ -35,6 +35,29 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, per: str | None = None
     return joined.where(place * F.col("_rows") < F.lit(float(limit))).drop("_rows")
 
 
+def crossed_blocks(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """`rows` (with id and component) in blocks, so that any two of a group in different components meet in one.
+
+    Adds `block`, `side` and `crossed`, which tells that only rows of different sides need comparing
+    there. The members of a group's largest component never meet each other, so a few outsiders in
+    a large group cost little. A side has about `limit` rows, and a block at most two sides. Groups
+    of one component are left out.
+    """
+    counts = rows.groupBy(group, "component").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (counts.groupBy(group).agg(F.max_by("component", "_n").alias("_main"), F.max("_n").alias("_in_main"),
+                                        F.sum("_n").alias("_all")).where("_all > _in_main")
+              .select(group, "_main", F.ceil(F.col("_in_main") / limit).alias("_main_sides"),
+                      F.ceil((F.col("_all") - F.col("_in_main")) / limit).alias("_other_sides")))
+    inside, place = F.col("component") == F.col("_main"), F.xxhash64("id", F.lit("side"))
+    side = F.when(inside, F.col("_other_sides") + F.pmod(place, "_main_sides")).otherwise(F.pmod(place, "_other_sides"))
+    last = F.col("_other_sides") + F.when(inside, 0).otherwise(F.col("_main_sides")) - 1
+    return (rows.join(counts, group).withColumn("side", side.cast("int"))
+            .withColumn("_with", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+            .withColumn("crossed", F.col("side") != F.col("_with"))
+            .withColumn("block", F.xxhash64(group, F.least("side", "_with"), F.greatest("side", "_with")))
+            .select(*rows.columns, "block", "side", "crossed"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches whose rows are sorted by the first column so that no group is cut."""
     held: list[pa.RecordBatch] = []

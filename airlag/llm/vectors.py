@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlag.llm.components import connected_components, local_forest
-from airlag.llm.tables import whole_groups, written
+from airlag.llm.tables import crossed_blocks, whole_groups, written
 
 #: Independent codes, and filters of each that a vector passes on average. A pair at a cosine of 0.95
 #: shares no filter of one code with a probability of 0.24 (measured), and none at all with 0.0008.
@@ -186,16 +186,11 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     groups = connected_components(links)
 
     # Links across blocks: in a filter of several blocks, whatever lies outside its largest
-    # component is compared with all blocks.
+    # component is compared with all others, block against block.
     large = (blocks.where(F.col("size") > BLOCK_ROWS).join(groups, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    large = written(large.select("filter", "size", "own", "id", "vector", "component"), "large")
-    main = (large.groupBy("filter", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("filter").agg(F.max_by("component", "n").alias("main")))
-    everywhere = F.when(F.col("component") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0), split - 1))
-    spread = large.join(main, "filter").withColumn("in", F.explode(everywhere))
-    more = written(_in_blocks(spread.withColumn("block", F.xxhash64("filter", "in")).withColumn("side", F.lit(0))
-                              .withColumn("crossed", F.lit(False))).mapInArrow(connect, "a long, b long"), "links")
+    large = written(large.select("filter", "id", "vector", "component"), "large")
+    more = written(_in_blocks(crossed_blocks(large, "filter", BLOCK_ROWS)).mapInArrow(connect, "a long, b long"), "links")
     if more.head(1):
         groups = connected_components(links.unionByName(more))
 

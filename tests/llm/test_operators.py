@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airlag.llm import (
-    byte_pairs, chat, components, decontamination, language_id, licenses, near_duplicates, secrets, shards, toxicity,
-    vectors,
+    byte_pairs, chat, components, decontamination, language_id, licenses, near_duplicates, secrets, shards, tables,
+    toxicity, vectors,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, score string, component long"
@@ -204,6 +204,31 @@ def test_fingerprints_within_the_radius_are_all_found():
     assert {(i, i) for i in range(40)} <= set(probes.matches(near))
 
 
+def test_members_of_large_groups_meet_in_blocks_of_bounded_size(spark):
+    component = {i: i if i < 300 else 300 + i % 2 for i in range(700)}  # 300 single ones, and two of 200
+    rows = [(7, i, c) for i, c in component.items()] + [(8, i, 1) for i in range(500)]
+    placed = tables.crossed_blocks(spark.createDataFrame(rows, "group long, id long, component long"), "group", 50).collect()
+    blocks, met = {}, set()
+    for r in placed:
+        blocks.setdefault(r["block"], []).append(r)
+    for block in blocks.values():
+        met |= {(a["id"], b["id"]) for a in block for b in block if not a["crossed"] or a["side"] != b["side"]}
+    assert {(a, b) for a in component for b in component if component[a] != component[b]} <= met
+    assert max(map(len, blocks.values())) < 200 and {r["group"] for r in placed} == {7}
+
+
+def test_vectors_that_are_close_but_not_linked_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 50)
+    compared = []
+    monkeypatch.setattr(vectors, "_in_blocks", lambda rows, place=vectors._in_blocks: compared.append(rows) or place(rows))
+    random_ = np.random.default_rng(6)
+    points = random_.normal(size=24) + random_.normal(size=(600, 24)) * 0.5  # cosines near 0.8
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    assert vectors.similar_vectors(rows).count() == 600
+    assert len(compared) == 3
+    assert all((rows.groupBy("block").count().agg(F.max("count")).first()[0] or 0) < 200 for rows in compared)
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 50)
     random_ = np.random.default_rng(2)
