@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 from airlag.llm.components import connected_components, local_forest
 from airlag.llm.tables import crossed_blocks, whole_groups, written
 
-#: Independent codes, and filters of each that a vector passes on average. A pair at a cosine of 0.95
-#: shares no filter of one code with a probability of 0.24 (measured), and none at all with 0.0008.
-CODES = 5
-FILTERS_PER_CODE = 8
+#: Most of the pairs at the least cosine that may share no filter. A pair shares none of one code with a
+#: probability of 0.25 among 10,000 vectors and 0.36 among a million (measured), so these take 5 and 7 codes.
+MOST_MISSED = 0.001
+TRIAL_PAIRS = 2000  # random pairs that this probability is estimated from
+FILTERS_PER_CODE = 8  # that a vector passes on average
 VECTORS_PER_FILTER = 40  # on average: more vectors get more filters, with smaller caps
 LARGEST_CODE = 4096
 BLOCK_ROWS = 1024
@@ -73,6 +74,19 @@ def product_code(vectors: int, dimensions: int, seed: int) -> ProductCode:
     return ProductCode(rotation, codes, float(reach[np.searchsorted(beyond / (2 * beyond[-1]), share)]))
 
 
+def product_codes(vectors: int, dimensions: int) -> list[ProductCode]:
+    """Independent codes, as many as it takes to miss at most `MOST_MISSED` of the pairs at the least cosine."""
+    first = product_code(vectors, dimensions, 0)
+    one, other = np.random.default_rng(1).normal(size=(2, TRIAL_PAIRS, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= one * (one * other).sum(axis=1, keepdims=True)
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    other = LEAST_COSINE * one + math.sqrt(1 - LEAST_COSINE ** 2) * other
+    missed = sum(not np.intersect1d(first.filters(a), first.filters(b)).size for a, b in zip(one, other))
+    codes = math.ceil(math.log(MOST_MISSED) / math.log((missed + 1) / (TRIAL_PAIRS + 2)))
+    return [first, *(product_code(vectors, dimensions, seed) for seed in range(1, codes))]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How vectors are stored as bytes."""
@@ -108,7 +122,7 @@ def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast, layout: Layout
     for batch in batches:
         vectors = layout.unit_vectors(batch.column(1))
         for number, code in enumerate(shared.value):
-            found = [code.filters(vector) * CODES + number for vector in vectors]
+            found = [code.filters(vector) * len(shared.value) + number for vector in vectors]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]), pa.int64()),
                                               batch.column(0).take(rows)], names=["filter", "id"])
@@ -170,7 +184,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     usable = written(given.mapInArrow(partial(_usable, number=number), "id long, vector binary"), "vectors")
     size = usable.agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("vector")).alias("bytes")).first()
     layout = Layout(max(4, (size["bytes"] or 0) // int(number[1])), number)
-    shared = spark.sparkContext.broadcast([product_code(size["n"], layout.dimensions, seed) for seed in range(CODES)])
+    shared = spark.sparkContext.broadcast(product_codes(size["n"], layout.dimensions))
     passed = written(usable.mapInArrow(partial(_decode, shared=shared, layout=layout), "filter long, id long"), "filters")
     connect = partial(_connect, layout=layout)
 

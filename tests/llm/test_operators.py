@@ -204,6 +204,16 @@ def test_fingerprints_within_the_radius_are_all_found():
     assert {(i, i) for i in range(40)} <= set(probes.matches(near))
 
 
+@pytest.mark.parametrize("count", [10_000, 3_000_000])
+def test_similar_pairs_share_a_filter_however_many_vectors_there_are(count):
+    codes, random_, missed = vectors.product_codes(count, 64), np.random.default_rng(8), 0
+    for _ in range(4000):
+        one, other = np.linalg.qr(random_.normal(size=(64, 2)))[0].T
+        other = 0.95 * one + (1 - 0.95 ** 2) ** 0.5 * other
+        missed += not any(np.intersect1d(code.filters(one), code.filters(other)).size for code in codes)
+    assert missed <= 12  # 4 expected; five codes miss about 30 among three million
+
+
 def test_members_of_large_groups_meet_in_blocks_of_bounded_size(spark):
     component = {i: i if i < 300 else 300 + i % 2 for i in range(700)}  # 300 single ones, and two of 200
     rows = [(7, i, c) for i, c in component.items()] + [(8, i, 1) for i in range(500)]
