@@ -8,18 +8,18 @@ the sequence of a tree puts those with the longest common prefix side by side.
    longest prefix with it. Pairs whose full shingle sets are similar enough are links, and links
    form components. This settles nearly all of a large group of copies with one pair per text.
 2. The rest: texts that share at least the shortest prefix in some tree but lie in different
-   components are compared by short sketches of their signatures, and likely ones by their full sets. In
-   a crowded region the prefix required grows, so that regions stay small where texts are many.
+   components are compared by short sketches of their signatures, and likely ones by their full sets.
+   Regions of many such texts are compared block by block.
 
 A pair at the least similarity of 0.8 shares four of a tree's values with probability 0.41, hence
-in one of 24 trees with probability 0.999997; at six and eight values, in regions of over
-`REGION_ROWS` texts, with 0.9993 and 0.988. Links are always confirmed on the full sets.
+in one of 24 trees with probability 0.999997, however many texts share them. Links are always
+confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.llm.components import connected_components, local_forest
-from airlag.llm.tables import whole_groups, written
+from airlag.llm.tables import crossed_blocks, whole_groups, written
 from airlag.llm.words import mix64, shingle_fingerprints, shingle_sets, text_chunks, word_fingerprints
 
 TREES = 24
 VALUES = 8  # MinHash values in the sequence of a tree
-DEPTHS = (4, 6, 8)
+PREFIX = 4  # of them shared by texts that are compared
 REGION_ROWS = 4096
 #: Sketches estimate the similarity with a standard deviation of 0.034 at 0.8.
 ESTIMATE_MARGIN = 0.12
@@ -90,7 +90,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree, keys, ids = np.append(last[0], tree), np.vstack([last[1], keys]), np.append(last[2], ids)
         last = tree[-1:], keys[-1:], ids[-1:]
         shared = np.where(tree[1:] == tree[:-1], _prefix_lengths(keys), 0)
-        at = np.flatnonzero(shared >= DEPTHS[0])
+        at = np.flatnonzero(shared >= PREFIX)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(ids[at], ids[at + 1])), pa.array(np.append(ids[at + 1], ids[at])),
              pa.array(np.tile(shared[at], 2).astype(np.int32))], names=["id", "other", "shared"])
@@ -103,7 +103,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=">u2").reshape(batch.num_rows, -1)
             bits = np.packbits(np.stack([values & 2, values & 1], axis=2).reshape(batch.num_rows, -1) > 0, axis=1)
             prefixes = np.zeros((batch.num_rows, TREES), dtype=np.uint64)
-            for i in range(DEPTHS[0]):
+            for i in range(PREFIX):
                 prefixes = mix64(prefixes * np.uint64(65599) + values[:, i::VALUES].astype(np.uint64))
             both = np.hstack([bits, (prefixes >> np.uint64(48)).astype(np.uint16).view(np.uint8)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in both], pa.binary())],
@@ -113,13 +113,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """The texts of each region whose sketch agrees enough with one of another component there.
 
-    A pair counts only in the first tree in which it shares a region of the shortest prefix. Trees
-    where that region was crowded and divided further don't settle a pair, as it may be divided too.
+    A pair counts only in the first tree in which it shares a region.
     """
     most_unequal = TREES * VALUES * (1 - (3 * least + 1) / 4)  # two bits agree by chance in a quarter of cases
     pairs_of_bits = np.uint64(0x5555555555555555)
     for rows in whole_groups(batches):
-        region, tree, ids, component, side, crossed, crowded = (rows[i].to_numpy() for i in range(7))
+        region, tree, ids, component, side, crossed = (rows[i].to_numpy() for i in range(6))
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         values = sketch[:, : TREES * VALUES // 4].copy().view(np.uint64)
         prefixes = sketch[:, TREES * VALUES // 4:].copy().view(np.uint16)
@@ -136,7 +135,6 @@ def _likely_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
                 unequal = np.bitwise_count((unequal | (unequal >> np.uint64(1))) & pairs_of_bits).sum(axis=1)
                 part = part[unequal <= most_unequal]
                 settled = prefixes[part] == prefixes[part + step]
-                settled &= (crowded[part][:, None] >> np.arange(TREES)) & 1 == 0
                 part = part[~settled.any(axis=1) | (settled.argmax(axis=1) == tree[part])]
                 found[part] = found[part + step] = True
         yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (region, ids, component)],
@@ -249,31 +247,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
 def _across_components(firsts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """(region, id, component) of texts that are likely similar to one of another component in a region."""
+    # Only the hash of a tree's prefix travels until it is known which rows are compared.
+    prefix = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * PREFIX))
     rows = (firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))))
-    found, crowded = [], []
-    for depth in DEPTHS:
-        # Only the hash of a tree's prefix travels until it is known which rows are compared.
-        prefix = F.substring("signature", F.lit(1) + F.col("tree") * 2 * VALUES, F.lit(2 * depth))
-        rows = rows.select("id", "component", "tree", F.xxhash64("tree", prefix).alias("region"))
-        regions = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
-                                              F.max("component").alias("high")).where("low < high"))
-        # Two component labels or more: only there can an undiscovered link lie.
-        rows = written(rows.join(regions.select("region", "size"), "region"), "regions")
-        small = F.lit(depth == DEPTHS[-1]) | (F.col("size") <= REGION_ROWS)
-        found.append(rows.where(small))
-        crowded.append(rows.where(~small).select("id", "component", "tree"))
-        rows = crowded[-1].join(firsts, "id")
-    divided = crowded[0].groupBy("id").agg(F.expr("bit_or(shiftleft(1, tree))").alias("crowded"))
-    sketches = written(firsts.mapInArrow(_sketches, "id long, sketch binary"), "sketches").join(divided, "id", "left")
-    # A region beyond the limit even at the full depth is compared block by block.
-    blocks = F.ceil(F.col("size") / REGION_ROWS).cast("int")
-    split = (reduce(DataFrame.unionByName, found).join(sketches, "id")
-             .withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("region", F.xxhash64("region", F.least("side", "with"), F.greatest("side", "with")))
-             .select("region", "tree", "id", "component", "side", (F.col("side") != F.col("with")).alias("crossed"),
-                     F.coalesce("crowded", F.lit(0)).alias("crowded"), "sketch")
+            .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+            .select(F.xxhash64("tree", prefix).alias("region"), "tree", "id", "component"))
+    regions = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
+                                          F.max("component").alias("high")).where("low < high"))
+    # Two component labels or more: only there can an undiscovered link lie.
+    rows = written(rows.join(regions.select("region", "size"), "region"), "regions")
+    whole = rows.where(F.col("size") <= REGION_ROWS).select(
+        "region", "tree", "id", "component", F.col("region").alias("block"), F.lit(0).alias("side"), F.lit(False).alias("crossed"))
+    crowded = crossed_blocks(rows.where(F.col("size") > REGION_ROWS).drop("size"), "region", REGION_ROWS)
+    sketches = written(firsts.mapInArrow(_sketches, "id long, sketch binary"), "sketches")
+    split = (whole.unionByName(crowded).join(sketches, "id")
+             .select(F.col("block").alias("region"), "tree", "id", "component", "side", "crossed", "sketch")
              .repartition("region").sortWithinPartitions("region"))
     return written(split.mapInArrow(partial(_likely_rows, least=least), "region long, id long, component long"), "likely")
 

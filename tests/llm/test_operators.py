@@ -80,6 +80,18 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert [found[i]["component_id"] for i in range(11)] == [0, 1, 2, 3, 3, 5, 5, 5, 8, 9, 10]
 
 
+def test_texts_of_crowded_regions_are_compared_at_the_shortest_prefix(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION_ROWS", 4)
+    rows = []
+    for i in range(20):  # equal but for one value of each tree; only the first tree's shortest prefix is shared
+        values = np.ones((near_duplicates.TREES, near_duplicates.VALUES), dtype=">u2")
+        values[0, 4] = values[1:, 0] = 4 * i
+        rows.append((i, bytearray(values.tobytes())))
+    firsts = spark.createDataFrame(rows, "id long, signature binary")
+    found = near_duplicates._across_components(firsts, spark.createDataFrame([], "id long, component long"), 0.7)
+    assert {r["id"] for r in found.collect()} == set(range(20))
+
+
 def test_shards_are_contiguous_even_and_numbered(spark, odd_docs, scratch):
     rows = odd_docs.select("doc_id", "text", F.lit(1).alias("shard"), shards.text_size().alias("size"))
     rows = rows.union(spark.range(100, 2000).select("id", F.lit("same"), F.lit(2), F.lit(5).cast("long")))
