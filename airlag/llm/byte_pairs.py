@@ -62,6 +62,8 @@ class BytePairs(dict):
         # How a run of white space splits depends on what follows, and a character stays whole:
         # both hold if the byte before a cut is a visible ASCII character.
         self.cuts[:33] = self.cuts[127:] = False
+        # An apostrophe that begins a piece could be taken for a contraction such as 's.
+        self.cuts[:, ord("'")] = False
         self.tokens |= {i: t for t, i in self.special.items()}
         self.words = regex.compile(WORDS)
         self.marks = regex.compile(b"|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or b"(?!)")

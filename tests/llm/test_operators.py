@@ -155,6 +155,20 @@ def test_token_round_trip_and_agreement_with_the_tokenizer_file(odd_docs, spark)
         assert back[i]["token_ids"] == known.encode(text or "", add_special_tokens=False).ids
 
 
+def test_tokens_of_contractions_after_punctuation(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    marks, pick = [chr(c) for c in range(33, 127) if not chr(c).isalnum()], random.Random(12)
+    texts = [f"{a}{b}{end} x" for a in marks for b in ("'", "''", " '") for end in ("s", "t", "re", "ve", "m", "ll", "d", "x")]
+    texts += ["{'s': 1}", "f{'title'}", "x['d']=='ll'"]
+    code = ["'", '"', "{", "}", "[", "]", "(", ")", ":", ",", ".", "=", " ", "s", "re", "ll", "d", "x1", "42", "#", "\n"]
+    texts += ["".join(pick.choice(code) for _ in range(40)) for _ in range(3000)]
+    pairs = byte_pairs.read_tokenizer()
+    known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = by_id(byte_pairs.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pairs))
+    expected = known.encode_batch(texts, add_special_tokens=False)
+    assert [texts[i] for i, e in enumerate(expected) if found[i]["token_ids"] != e.ids] == []
+
+
 def test_conversations_share_beginnings_and_read_back(spark):
     control = "</s>[INST] <|end|> <\\|text|> ok [/INST]<"
     rows = [(c, t, role, text) for c in range(30) for t, (role, text) in enumerate(
@@ -277,6 +291,9 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     model = language_id.learn_languages(odd_docs.withColumn("lang", F.lit("xx")))
     found = by_id(language_id.identify_languages(odd_docs, model))
     assert [found[i]["lang_pred"] for i in (0, 1, 2, 3)] == ["und", "und", "und", "xx"]
+    signs = spark.createDataFrame([(1, "²½ ①"), (2, "12 _ !"), (3, "² x")], "doc_id long, text string")
+    found = by_id(language_id.identify_languages(signs, model))
+    assert [found[i]["lang_pred"] for i in (1, 2, 3)] == ["und", "und", "xx"]
     nothing = language_id.learn_languages(odd_docs)  # no row has a language
     assert {r["lang_pred"] for r in language_id.identify_languages(odd_docs, nothing).collect()} == {"und"}
 
