@@ -15,6 +15,11 @@ def spread_rows(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions)
 
 
+def partition_count(df: DataFrame) -> int:
+    """Partitions that the rows of `df` are planned to lie in, empty ones included; no job runs."""
+    return df._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+
+
 def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows per non-empty partition, as (partition_id, n_rows); computed on the executors."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n_rows"))

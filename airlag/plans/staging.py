@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlag.operators.layout import layout_summary
+from airlag.operators.layout import layout_summary, partition_count, spread_rows
 from airlag.operators.staging import drop_header_lines, report_month_of, stage_report_lines, stage_report_rows
 from airlag.schema import DEFAULT_STAGING_PARTITIONS, STAGED_COLUMNS, STAGED_SCHEMA
 from airlag.session import run_dir
@@ -95,13 +95,13 @@ def staging_partition_report(spark: SparkSession, sf_dir: str, out_dir: str | No
     """Stage `ontime_reports` by name over `num_partitions` partitions (16 for zero or less), and
     report rows and partitions as read and as staged."""
     out = out_dir or run_dir(spark, "staging_partition_report", sf_dir)
-    partitions = num_partitions if num_partitions > 0 else DEFAULT_STAGING_PARTITIONS
     raw = read_raw_reports(spark, sf_dir)
-    write_staged_by_name(raw, out, partitions)
+    spread = spread_rows(stage_report_rows(raw), num_partitions if num_partitions > 0 else DEFAULT_STAGING_PARTITIONS)
+    sink_parquet(spread, out)
     read = layout_summary(raw).select(F.coalesce("n_rows", F.lit(0)).alias("n_rows_read"),
                                       F.greatest("n_partitions", F.lit(1)).cast("int").alias("n_partitions_read"))
     staged = scan_parquet(spark, out, STAGED_SCHEMA).agg(F.count(F.lit(1)).alias("n_rows_staged"))
-    return read.crossJoin(staged).withColumn("n_partitions_staged", F.lit(partitions))  # one row each
+    return read.crossJoin(staged).withColumn("n_partitions_staged", F.lit(partition_count(spread)))  # one row each
 
 
 def stage_flights_by_position(spark: SparkSession, sf_dir: str, out_dir: str | None = None,

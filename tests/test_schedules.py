@@ -7,8 +7,10 @@ from datetime import date
 import pytest
 
 from airlag.cli import run_job
+from airlag.operators.layout import partition_count, spread_rows
 from airlag.plans import schedules as S
 from airlag.plans.staging import staging_partition_report
+from airlag.sources.readers import read_raw_reports
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -35,6 +37,13 @@ def test_months_in_a_row_cross_the_year_and_end_at_a_gap(spark):
     assert found == {date(2028, 11, 1): 1, date(2028, 12, 1): 2, date(2029, 1, 1): 3, date(2029, 3, 1): 1}
 
 
+def test_partition_count_is_that_of_the_written_table(spark, sf001, tmp_path):
+    report = staging_partition_report(spark, sf001, out_dir=f"{tmp_path}/staged", num_partitions=5).first()
+    assert report["n_partitions_staged"] == len(list((tmp_path / "staged").glob("*.parquet"))) == 5
+    few = read_raw_reports(spark, sf001).limit(2)
+    assert partition_count(spread_rows(few, 9)) == 9  # empty partitions count
+
+
 def test_partition_count_changes_only_the_layout(spark, sf001):
     three, usual = (staging_partition_report(spark, sf001, num_partitions=n).first() for n in (3, 0))
     assert (three["n_partitions_staged"], usual["n_partitions_staged"]) == (3, 16)
