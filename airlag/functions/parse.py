@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 CARRIER_PATTERN = r"^[A-Z0-9]{2}\z"
 
 
@@ -38,6 +39,17 @@ def parse_month(c: str | Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def parse_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The date of three text fields, each read like a month; NULL where there is no such day."""
+    return F.format_string("%04d-%02d-%02d", *[parse_month(c) for c in (year, month, day)]).try_cast("date")
+
+
+def parse_clock(c: str | Column) -> Column:
+    """Minutes after midnight of a clock time 'hhmm' from 0000 to 2359; anything else gives NULL."""
+    hours, minutes = (F.substring(_col(c), at, 2).try_cast("int") for at in (1, 3))
+    return F.when(_col(c).rlike(CLOCK_PATTERN), hours * 60 + minutes)
+
+
 def is_valid_month(c: str | Column) -> Column:
     """A month is valid when it is digits only (outer spaces allowed) with a value from 1 to 12."""
     text = F.trim(_col(c))

@@ -54,10 +54,15 @@ def staging_path(root: str, batch_id: str, attempt: str) -> str:
     return f"{root.rstrip('/')}/_staging/batch={batch_id}/{attempt}"
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match `pattern` and hold a completely written table."""
+    marks, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    return [file.getPath().getParent().toString() for file in fs.globStatus(marks) or ()]
+
+
 def left_over(spark: SparkSession, root: str, batch_id: str) -> list[str]:
     """What stopped merges of this batch had staged completely."""
-    pattern, fs = _fs(spark, f"{staging_path(root, batch_id, '*')}/_SUCCESS")
-    return [file.getPath().getParent().toString() for file in fs.globStatus(pattern) or ()]
+    return complete_tables(spark, staging_path(root, batch_id, "*"))
 
 
 def with_partition(df: DataFrame) -> DataFrame:
