@@ -27,13 +27,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from airlag.plans import pipeline, quality, reports, schedules, sketches, staging, versions
+from airlag.plans import (
+    connections, forecast, insights, pipeline, quality, refresh, reports, schedules, sketches, staging, versions,
+)
 from airlag.plans.pipeline import PARQUET, TEXT, run_reports
 from airlag.plans.staging import stage_csv_files, stage_text_files
 from airlag.schema import DEFAULT_STAGING_PARTITIONS, DEFAULT_TOP_K, PROFILES, REPORTED
 from airlag.sources.sinks import sink_parquet
+from airlag.streaming import alerts, sources
 from airlag.streaming import jobs as streaming
-from airlag.streaming import sources
 
 # Batch jobs by name; each takes (spark, folder, ...) and returns its result.
 JOBS = {
@@ -53,6 +55,11 @@ JOBS = {
                     "revision_audit", "tail_daily_legs", "on_time_performance"]),
         (schedules, ["report_restatement", "carrier_delay_against_peers", "chronically_delayed_flights",
                      "airport_directory"]),
+        (connections, ["missed_connections", "knock_on_delay"]),
+        (forecast, ["arrival_delay_forecast", "flight_record_at_departure"]),
+        (refresh, ["refresh_monthly_report"]),
+        (insights, ["airport_disruptions", "delay_spreading_airports", "carrier_level_shifts", "delay_subtotals",
+                    "top_ten_certainty"]),
         (staging, ["stage_flights_by_name", "stage_flights_by_position", "stage_flights_by_report_month",
                    "staging_partition_report"]),
         (quality, ["raw_field_profile", "header_lines_by_file", "malformed_line_quarantine",
@@ -77,6 +84,7 @@ STREAMS = {
                 streaming.run_current_flight_legs),
     "dedupe": (lambda s, d, n: sources.flight_leg_stream(s, d, max_files_per_trigger=n),
                streaming.run_dedupe_flight_legs),
+    "overdue": (alerts.message_stream, alerts.run_overdue_alerts),
 }
 
 

@@ -65,6 +65,11 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def start_and_wait(writer, trigger: dict | None, wait: bool) -> StreamingQuery:
+    """Start a stream, and wait for its end if asked to; its failure is raised here."""
+    return _finish(_start(writer, trigger), wait)
+
+
 # ---------------------------------------------------------------------------------------------
 # Staging files as they arrive
 
