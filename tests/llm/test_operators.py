@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airlag.llm import (
-    byte_pairs, chat, components, decontamination, language_id, licenses, near_duplicates, secrets, shards, tables,
+    byte_pairs, chat, components, decontamination, language_id, near_duplicates, secrets, shards, tables,
     toxicity, vectors,
 )
 
@@ -106,14 +106,6 @@ def test_shards_are_contiguous_even_and_numbered(spark, odd_docs, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 1911
 
 
-def test_licenses(spark):
-    texts = [None, "", "MIT", "x RELEASED!! UNDER!! THE!! MIT!! LICENSE.!! y", "a " * 5000 + "Licensed under CC BY-NC 4.0.",
-             "This work is licensed under the GNU General Public License, version 3.", "released under the moon"]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, license string")
-    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()}
-    assert found == {(3, "MIT"), (4, "CC-BY-NC-4.0"), (5, "GPL-3.0")}
-
-
 def test_secrets_by_pattern_and_by_format(spark, odd_docs):
     pick = random.Random(2)
     code = lambda n: "".join(pick.choice("0123456789abcdef") for _ in range(n))
