@@ -5,8 +5,9 @@ of the two largest window sizes that fit. Every place of every document gives a
 each window size, from running sums over the bits of its shingle hashes, unless more than half of
 the window's shingles are in no item: such a place can't reach the similarity. Fingerprints of 64 bits
 are split into four blocks: two that differ in at most `RADIUS` = 15 bits differ in at most three in
-some block, so looking each block up among all values within three bits of a probe's misses none of
-them. Places found this way are verified: the document's shingles there, as many as the item has,
+some block. An index lists the probes by every value within one bit of each of their blocks, and is
+looked up by every value within two bits of a place's blocks. That misses none of them, and a place is
+only compared with the one probe in 25 that is so near in some block. Places found this way are verified: the document's shingles there, as many as the item has,
 must have a weighted Jaccard similarity with the item's of at least 0.8.
 
 Items of 19 to 141 shingles with as many words replaced as that similarity allows were out of reach
@@ -34,16 +35,19 @@ WIDTH = 5
 RADIUS = 15
 LEAST_SIMILARITY = 0.8
 SIZE_RATIO = 1.5  # between neighbouring window sizes
-#: Items compared in one pass over the documents; a larger benchmark takes several passes.
-ITEMS_PER_PASS = 2000
+#: Items compared in one pass over the documents, with an index of about 25 MB; more take several passes.
+ITEMS_PER_PASS = 20_000
 #: Text fingerprinted at a time: its running sums then fit the processor's cache.
 BLOCK_BYTES = 1 << 16
 #: Size of the table that tells which shingles may be in an item, looked up by their last bits.
-KNOWN = 1 << 20
+KNOWN = 1 << 23
+#: Places looked up at a time.
+LOOKUPS = 2048
 
 _PUNCTUATION = np.arange(256, dtype=np.uint8)
 _PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = 32
-_NEAR = np.array([sum(1 << i for i in bits) for n in range(4) for bits in combinations(range(16), n)], dtype=np.uint16)
+_NEAR = [np.array([sum(1 << i for i in bits) for n in range(most + 1) for bits in combinations(range(16), n)], dtype=np.uint16)
+         for most in range(3)]  # which bits may differ, by their greatest number
 
 
 def item_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -88,18 +92,31 @@ class Probes:
     starts: np.ndarray
 
     def __post_init__(self):
-        self.near = np.zeros((4, 1 << 16), dtype=bool)
-        for block, values in enumerate(self.prints.view(np.uint16).reshape(-1, 4).T):
-            self.near[block, (values[:, None] ^ _NEAR).ravel()] = True
+        self.index = []
+        for values in self.prints.view(np.uint16).reshape(-1, 4).T:
+            near = (values[:, None] ^ _NEAR[1]).ravel()
+            order = np.argsort(near, kind="stable")
+            self.index.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), order // len(_NEAR[1])))
+
+    def sharing(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, probe) of all pairs that differ in at most three bits of some block; a pair may come repeatedly."""
+        places, probes = [], []
+        for (starts, listed), values in zip(self.index, prints.view(np.uint16).reshape(-1, 4).T):
+            near = (values[:, None] ^ _NEAR[2]).ravel().astype(np.int64)
+            first, sizes = starts[near], starts[near + 1] - starts[near]
+            before = np.cumsum(sizes) - sizes
+            probes.append(listed[np.repeat(first - before, sizes) + np.arange(sizes.sum())])
+            places.append(np.repeat(np.arange(len(near)) // len(_NEAR[2]), sizes))
+        return np.concatenate(places), np.concatenate(probes)
 
     def matches(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(place, probe) of all fingerprints within the radius."""
-        blocks = prints.view(np.uint16).reshape(-1, 4)
-        places = np.flatnonzero(self.near[0, blocks[:, 0]] | self.near[1, blocks[:, 1]]
-                                | self.near[2, blocks[:, 2]] | self.near[3, blocks[:, 3]])
-        for probe, value in enumerate(self.prints):
-            for place in places[np.bitwise_count(prints[places] ^ value) <= RADIUS]:
-                yield int(place), probe
+        """(place, probe) of all fingerprints within the radius, by place."""
+        for first in range(0, len(prints), LOOKUPS):
+            part = np.ascontiguousarray(prints[first: first + LOOKUPS])
+            places, probes = self.sharing(part)
+            near = np.bitwise_count(part[places] ^ self.prints[probes]) <= RADIUS
+            for pair in np.unique(places[near] * len(self.prints) + probes[near]).tolist():
+                yield first + pair // len(self.prints), pair % len(self.prints)
 
 
 def make_probes(items: list[np.ndarray]) -> list[Probes]:
@@ -129,7 +146,7 @@ def _find(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
     for batch in batches:
         ids, found = batch.column(0), {}
         for first, shingles, offsets in item_shingles(batch.column(1)):
-            held, ones = np.concatenate([[0], np.cumsum(known[shingles % KNOWN])]), None
+            held, ones, seen = np.concatenate([[0], np.cumsum(known[shingles % KNOWN])]), None, set()
             for group in probes:
                 places = likely_places(held, group.size)
                 if not len(places):
@@ -140,9 +157,12 @@ def _find(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
                     row = int(np.searchsorted(offsets, place, side="right")) - 1
                     start = max(int(offsets[row]), place - int(group.starts[probe]))
                     end = min(int(offsets[row + 1]), start + len(items[item]))
-                    alike = similarity(shingles[start:end], items[item])
-                    key = (first + row, item)
-                    if alike >= LEAST_SIMILARITY and alike > found.get(key, (0, 0))[0]:
+                    key, tried = (first + row, item), (start, item)
+                    if tried in seen:
+                        continue
+                    seen.add(tried)
+                    best, alike = found.get(key, (0, 0)), similarity(shingles[start:end], items[item])
+                    if alike >= LEAST_SIMILARITY and (alike, -(start - int(offsets[row]))) > (best[0], -best[1]):
                         found[key] = alike, start - int(offsets[row])
         yield pa.RecordBatch.from_arrays(
             [ids.take(pa.array([row for row, _ in found], pa.int64())),
@@ -155,7 +175,7 @@ def find_benchmark_items(texts: DataFrame, benchmark: DataFrame, id_col: str = "
                          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item_id, similarity, word) for each item that a text contains: its best place, counted in words.
 
-    An item of fewer than five words is one shingle and is found only as a whole text. Null and
+    Of equally similar places the first counts. An item of fewer than five words is one shingle and is found only as a whole text. Null and
     empty texts and items match nothing. Repeated rows of either table are each compared. Other
     columns are ignored. An empty benchmark gives no rows.
     """

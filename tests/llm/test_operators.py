@@ -222,6 +222,21 @@ def test_fingerprints_within_the_radius_are_all_found():
     assert {(i, i) for i in range(40)} <= set(probes.matches(near))
 
 
+def test_a_place_meets_few_of_many_probes():
+    random_ = np.random.default_rng(5)
+    prints = random_.integers(0, 1 << 63, 10_000, dtype=np.uint64)
+    probes = decontamination.Probes(10, prints, np.arange(10_000), np.zeros(10_000, int))
+    places, met = probes.sharing(random_.integers(0, 1 << 63, 200, dtype=np.uint64))
+    assert len(np.unique(places * 10_000 + met)) < 0.05 * 200 * 10_000
+
+
+def test_of_equal_places_the_first_is_reported(spark):
+    item = words(77, 30)
+    docs = spark.createDataFrame([(1, f"one two {item} three {item} {item}")], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 5, 1.0, 2)]
+
+
 @pytest.mark.parametrize("count", [10_000, 3_000_000])
 def test_similar_pairs_share_a_filter_however_many_vectors_there_are(count):
     codes, random_, missed = vectors.product_codes(count, 64), np.random.default_rng(8), 0
