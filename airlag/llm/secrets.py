@@ -1,9 +1,10 @@
-"""Secret scans: fixed credential patterns, and formats inferred from the credentials they find.
+"""Secret scans: fixed credential patterns, and formats inferred from labelled credentials.
 
-From a sample of texts, the credentials found by the patterns and the ordinary long tokens are
-each turned into a probabilistic automaton: their prefix tree, with states merged whose
-continuations are statistically compatible. Every long token of every text is then scored, and is
-a secret if the credentials' format makes it much likelier than the ordinary one does.
+Examples of each credential format, given by the caller or made up for well-known services, and those
+that the patterns find in a sample of texts are each turned into a probabilistic automaton: their
+prefix tree, with states merged whose continuations are statistically compatible. Ordinary long tokens
+of the sample give another. Every long token of every text is then scored, and is a secret if some
+credential format makes it much likelier than the ordinary one does.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from random import Random
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Random identifiers look like credentials, but are none.
+_UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -40,6 +45,37 @@ SAMPLE_TOKENS = 1_000  # credentials, and ordinary tokens, in an automaton
 LEAST_LOG_RATIO = 12.0
 
 
+#: Credential formats of well-known services: what they begin with, and how many characters of which kind follow.
+KNOWN_FORMATS = {
+    "code host": ("ghp_", ascii_letters + digits, 36),
+    "package index": ("npm_", ascii_letters + digits, 36),
+    "payments": ("sk_live_", ascii_letters + digits, 24),
+    "chat": ("xoxb-", ascii_letters + digits, 40),
+    "maps": ("AIza", ascii_letters + digits + "-_", 35),
+    "cloud key": ("", ascii_letters + digits + "+/", 40),
+}
+
+
+def example_credentials(each: int = 100) -> dict[str, list[str]]:
+    """Made-up credentials of the well-known formats, the same on every call."""
+    pick = Random(17)
+    return {name: [start + "".join(pick.choices(alphabet, k=length)) for _ in range(each)]
+            for name, (start, alphabet, length) in KNOWN_FORMATS.items()}
+
+
+def example_tokens(each: int = 600) -> dict[str, list[str]]:
+    """Made-up long tokens that are no credentials, the same on every call: several words, numbers and dates, and rules."""
+    pick, letters, weights = Random(18), "etaoinshrdlcumwfgypbvkjxqz", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3, 3, 2, 2, 2, 2, 2, 2, 1, 1, 1, 1, 1, 1, 1]
+    names, numbers = [], []
+    for i in range(each):
+        words = ["".join(pick.choices(letters, weights, k=pick.randrange(3, 11))) for _ in range(pick.randrange(3, 6))]
+        joined = [word.capitalize() for word in words] if i % 5 == 4 else words
+        names.append(pick.choice(["", "-", "_", "/"]).join(joined) + f"-{i}" * (i % 7 == 0))
+        parts = ["".join(pick.choices(digits, k=pick.choice([1, 2, 4, 8]))) for _ in range(pick.randrange(3, 9))]
+        numbers.append(pick.choice(["", "-", "_", "/"]).join(parts).ljust(16, pick.choice(digits)))
+    return {"names": names, "numbers": numbers, "rules": [mark * length for mark in "-=_" for length in range(16, 80)]}
+
+
 class Automaton:
     """A deterministic probabilistic automaton over characters, inferred from example strings."""
 
@@ -113,15 +149,16 @@ class Automaton:
 
 
 class SecretFormats:
-    """The formats of credentials and of ordinary tokens; without examples of both, nothing is likely a secret."""
+    """The formats of credentials and of ordinary tokens, one automaton each; without both, nothing is likely a secret."""
 
-    def __init__(self, secrets: list[str], ordinary: list[str]):
-        self.secrets = Automaton(secrets) if secrets and ordinary else None
-        self.ordinary = Automaton(ordinary) if secrets and ordinary else None
+    def __init__(self, secrets: Mapping[str, list[str]], ordinary: Mapping[str, list[str]]):
+        self.secrets, self.ordinary = ([Automaton(examples) for examples in kinds.values() if examples] for kinds in (secrets, ordinary))
 
     def likely(self, token: str) -> bool:
-        return bool(self.secrets) and (
-            self.secrets.log_likelihood(token) - self.ordinary.log_likelihood(token) >= LEAST_LOG_RATIO)
+        if not self.secrets or not self.ordinary or _UUID.fullmatch(token):
+            return False
+        least = max(automaton.log_likelihood(token) for automaton in self.ordinary) + LEAST_LOG_RATIO
+        return any(automaton.log_likelihood(token) >= least for automaton in self.secrets)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -132,7 +169,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def plain_tokens(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[re.Match]:
-    """Long tokens with letters and digits outside the spans."""
+    """Long tokens outside the spans."""
     for m in _TOKEN.finditer(text):
         if not any(a < m.end() and m.start() < b for a, b, *_ in spans):
             yield m
@@ -170,17 +207,21 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def infer_formats(texts: DataFrame, key: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_TEXTS,
-                  tokens: int = SAMPLE_TOKENS) -> SecretFormats:
-    """Infer both formats from about `sample` texts, with about `tokens` examples of each.
+                  tokens: int = SAMPLE_TOKENS, labelled: Mapping[str, list[str]] | None = None) -> SecretFormats:
+    """Infer the formats of `labelled` credentials, and those of about `sample` texts.
 
-    The driver receives the examples alone, each of at most 200 characters.
+    `labelled` gives example credentials by format, a few hundred each; without it, those of
+    `example_credentials` are used. From the texts come about `tokens` credentials that the patterns
+    find, as one more format, and as many ordinary tokens. The driver receives these examples alone,
+    each of at most 200 characters.
     """
     chosen = bounded_sample(texts.select(F.col(key).alias("key"), F.col(text_col).alias("text")), "key", sample)
     found = chosen.select("text").mapInArrow(_examples, "secret boolean, value string").distinct().persist()
     rows = bounded_sample(found, "value", tokens, per="secret").collect()
     found.unpersist()
-    return SecretFormats(sorted(r["value"] for r in rows if r["secret"]),
-                         sorted(r["value"] for r in rows if not r["secret"]))
+    known = {**(example_credentials() if labelled is None else labelled), "found": sorted(r["value"] for r in rows if r["secret"])}
+    ordinary = {**example_tokens(), "found": sorted(r["value"] for r in rows if not r["secret"])}
+    return SecretFormats(known, ordinary)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -123,10 +124,55 @@ def test_secrets_by_pattern_and_by_format(spark, odd_docs):
     assert secrets.mask_secrets(odd_docs, formats).collect() == odd_docs.collect()
 
 
+def test_credentials_of_formats_without_a_pattern(spark, sf001):
+    """All credentials are made up for the test."""
+    pick = random.Random(21)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    formats = secrets.infer_formats(docs)
+    for start, alphabet, length in secrets.KNOWN_FORMATS.values():
+        new = [start + "".join(pick.choices(alphabet, k=length)) for _ in range(200)]
+        assert sum(map(formats.likely, new)) >= 195, start
+    uuids = [str(uuid.UUID(int=pick.getrandbits(128))) for _ in range(200)]
+    assert not any(map(formats.likely, uuids + [u.upper() for u in uuids]))
+    ordinary = ["internationalization", "some-long-hyphenated-word", "path/to/some/folder/file", "snake_case_function_name", "=" * 40,
+                "getUserAccountByName", "2029-01-02-2029-02-03", "4111111111111111", "Donaudampfschifffahrt"]
+    assert not any(map(formats.likely, ordinary))
+    own = {"house": ["house-" + "".join(pick.choices("xyz789", k=20)) for _ in range(300)]}
+    formats = secrets.infer_formats(docs, labelled=own)
+    assert all(formats.likely("house-" + "".join(pick.choices("xyz789", k=20))) for _ in range(100))
+    assert secrets.secret_spans("see house-xyz789xyz789xyz789zz now", formats)[0][:3] == (4, 30, 3)
+
+
+def test_pattern_spans_match_a_plain_search():
+    """Random text of the characters that matter, against the rules read literally, one place after another."""
+    pick, parts = random.Random(22), ["password", "Api_Key", "token", "SECRET", "=", ": ", '"', "'", " ", "AKIA", "A1B2C3D4", "deadbeef",
+                                      "0123456789abcdef", "x", "é", ".", "-", "ab12", "AKIAAKIA"]
+
+    def runs(text, begins, allowed, least):
+        at = 0
+        while at < len(text):
+            if text.startswith(begins, at) and (begins or text[at] in allowed):
+                end = at + len(begins)
+                while end < len(text) and text[end] in allowed:
+                    end += 1
+                if end - at >= least and end > at + len(begins):
+                    yield at, end
+                at = max(end, at + 1) if end > at + len(begins) else at + 1
+            else:
+                at += 1
+
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randrange(1, 14)))
+        found = secrets.pattern_spans(text)
+        assert [(a, b) for a, b, kind, _ in found if kind == 2] == list(runs(text, "", "0123456789abcdef", 24))
+        assert [(a, b) for a, b, kind, _ in found if kind == 1] == list(
+            runs(text, "AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20))
+
+
 def test_secrets_beside_a_text_that_ends_in_a_letter(spark):
     key = "AKIA" + "ABCDEFGH" * 2  # made up for the test
     docs = spark.createDataFrame([(1, "abc"), (2, key), (3, ""), (4, "0a" * 20), (5, "x")], "doc_id long, text string").coalesce(1)
-    formats = secrets.SecretFormats([], [])
+    formats = secrets.SecretFormats({}, {})
     found = by_id(secrets.find_secrets(docs, formats))
     assert [[s["kind"] for s in found[i]["spans"]] for i in range(1, 6)] == [[], ["access"], [], ["hex"], []]
     assert [r["text"] for r in secrets.mask_secrets(docs, formats).collect()] == [
