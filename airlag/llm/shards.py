@@ -38,14 +38,16 @@ def balanced_shards(rows: DataFrame, shards: int = 16, order: str = "doc_id", si
     most the size of one row. Columns named `shard` or `slot` are replaced. A shard stays empty if
     a row is larger than its share; an empty table gives no rows. Sizes must be whole and positive.
     """
-    placed = with_running_totals(rows.drop("shard", "slot"), [order], size)
-    total = rows.agg(F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("_total"))
-    middle = 2 * F.col("_before") + F.col(size)
-    placed = written(placed.join(F.broadcast(total)).withColumn(
-        "shard", F.floor(middle * shards / (2 * F.col("_total"))).cast("int")).drop("_total", "_before"), "placed")
+    # Packed into one column, the rows' own columns can have any names.
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    packed = rows.select(F.struct(*kept).alias("row"), F.col(order).alias("order"), F.col(size).alias("size"))
+    total = rows.agg(F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total"))
+    middle = 2 * F.col("_before") + F.col("size")
+    placed = written(with_running_totals(packed, ["order"], "size").join(F.broadcast(total)).select(
+        "row", "_index", F.floor(middle * shards / (2 * F.col("total"))).cast("int").alias("shard")), "placed")
     firsts = placed.groupBy("shard").agg(F.min("_index").alias("_first"))  # one row for each shard
     return (placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_index") - F.col("_first"))
-            .select(*[c for c in rows.columns if c not in ("shard", "slot")], "shard", "slot"))
+            .select("row.*", "shard", "slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -103,6 +103,10 @@ def test_shards_are_contiguous_even_and_numbered(spark, odd_docs, scratch):
     for s in range(4):
         slots = [r["slot"] for r in placed if r["shard"] == s]
         assert slots == list(range(len(slots)))
+    named = rows.withColumns({c: F.lit("mine") for c in ("_index", "_before", "_part", "_total", "_first", "row", "order")})
+    assert {tuple(r)[:3] + tuple(r)[-2:] for r in shards.balanced_shards(named, 4).collect()} == {
+        (r["doc_id"], r["text"], r["size"], r["shard"], r["slot"]) for r in placed}
+    assert shards.balanced_shards(rows.limit(0), 4).count() == 0
     shards.write_shards(shards.balanced_shards(rows, 4), f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out").count() == 1911
 
