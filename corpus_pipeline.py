@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mask and encode.
 
 Each stage takes (spark, docs, folder) and returns what the next one works on. All but the last
-return the columns of the documents; `folder` also holds the tables `labels` and `benchmark`.
+return the columns of the documents; `folder` also holds the tables `labels` and `benchmark`. Document
+ids are unique: rows that repeat an id stay or go together. Null and empty texts are clean, like no
+other and without tokens, so their documents pass every stage. An empty table gives an empty one.
 """
 
 from __future__ import annotations
