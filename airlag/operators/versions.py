@@ -43,19 +43,21 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: Sequence[str] = FL
     a row with a greater `order`, unknown keys are inserted.
 
     With `broadcast_keys` (for update batches whose key count the caller has checked), the
-    updates' keys are broadcast: stored rows of other keys pass through a map-side anti join
-    untouched, and only the stored rows of updated keys are shuffled with the updates. Without
-    it, stored rows and updates are shuffled together by key. `one_per_key` says that the updates
-    already hold only the newest row of each key.
+    updates' keys and times are broadcast, and no stored row is shuffled: each is kept or dropped
+    where it is read. Stored rows are read whole once; a second read of their keys and times alone
+    finds the updates that are older than what is stored. Without it, stored rows and updates are
+    shuffled together by key. `one_per_key` says that the updates already hold only the newest row
+    of each key.
     """
     newest = updates if one_per_key else latest_per_key(updates, key, order)
     if not broadcast_keys:
         return latest_per_key(current.unionByName(newest), key, order)
-    keys = F.broadcast(newest.select(*[F.col(k).alias(f"_key_{k}") for k in key]))
+    sent = F.broadcast(newest.select(*[F.col(k).alias(f"_key_{k}") for k in key], F.col(order).alias("_sent"), F.lit(True).alias("_hit")))
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key])
-    untouched = current.join(keys, on, "left_anti")
-    touched = current.join(keys, on, "left_semi")
-    return untouched.unionByName(latest_per_key(touched.unionByName(newest), key, order))
+    wins = F.coalesce(F.col(order) >= F.col("_sent"), F.col("_sent").isNull())  # a missing time is the oldest
+    kept = current.join(sent, on, "left").where(F.col("_hit").isNull() | wins).select(*current.columns)
+    stays = current.select(*key, order).join(sent, on).where(wins).select(*[F.col(k).alias(f"_key_{k}") for k in key])
+    return kept.unionByName(newest.join(F.broadcast(stays), on, "left_anti"))
 
 
 def revision_audit(flights: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:

@@ -187,7 +187,11 @@ def run_current_flight_legs(stream: DataFrame, out_dir: str, trigger: dict | Non
     root = f"{out_dir}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch.sparkSession, root, batch, batch_id=f"stream-{batch_id}")
+        batch.persist()  # a merge looks at its updates several times
+        try:
+            merge_into_current(batch.sparkSession, root, batch, batch_id=f"stream-{batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/checkpoint")
     return _finish(_start(writer, trigger), wait)
