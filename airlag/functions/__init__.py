@@ -14,11 +14,11 @@ from airlag.functions.parse import (
     parse_measure,
     parse_month,
 )
-from airlag.functions.ratios import safe_ratio, zero_ratio
-from airlag.functions.status import is_cancelled, is_completed, is_diverted, status_label
+from airlag.functions.ratios import safe_ratio
+from airlag.functions.status import is_cancelled, is_completed, is_diverted
 
 __all__ = [
     "count_fields", "format_csv_line", "is_blank", "quote_count", "split_fields",
     "is_number_text", "is_valid_carrier", "is_valid_month", "parse_measure", "parse_month",
-    "safe_ratio", "zero_ratio", "is_cancelled", "is_completed", "is_diverted", "status_label",
+    "safe_ratio", "is_cancelled", "is_completed", "is_diverted",
 ]

@@ -13,8 +13,3 @@ from pyspark.sql import functions as F
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)
-
-
-def zero_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator when the denominator is above 0, otherwise 0.0."""
-    return F.when(denominator > 0, numerator / denominator).otherwise(F.lit(0.0))

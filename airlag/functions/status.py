@@ -25,11 +25,3 @@ def is_diverted() -> Column:
 
 def is_completed() -> Column:
     return ~_flag("CANCELLED") & ~_flag("DIVERTED")
-
-
-def status_label() -> Column:
-    return (
-        F.when(is_cancelled(), F.lit("cancelled"))
-        .when(is_diverted(), F.lit("diverted"))
-        .otherwise(F.lit("completed"))
-    )

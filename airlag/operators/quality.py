@@ -99,12 +99,6 @@ def classify_lines(lines: DataFrame, n_fields: int = len(REPORT_COLUMNS)) -> Dat
     ).drop("_header")
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be split into the 27 report fields, with the reason."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select(
-        "line_id", "source_file", "line_no", "reason", "n_fields")
-
-
 # Record rules for typed flights, in the order they are reported.
 RULES = ["month", "flags", "cancelled_and_diverted", "partial_causes", "cancelled_arrival"]
 
@@ -138,6 +132,6 @@ def check_records(flights: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "RULES", "raw_field_profile", "header_lines_by_file", "classify_lines", "malformed_lines",
+    "RULES", "raw_field_profile", "header_lines_by_file", "classify_lines",
     "rule_failures", "check_records", "with_file_header", "file_headers"
 ]

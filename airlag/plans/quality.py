@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlag.functions.lines import CSV_LINE_OPTIONS, format_csv_line
 from airlag.operators import quality as Q
 from airlag.operators.aggregates import count_rows
 from airlag.operators.staging import type_staged, fields_by_position
 from airlag.schema import FLIGHT_LEG_COLUMNS, FLIGHT_LEG_SCHEMA, STAGED_COLUMNS
 from airlag.session import run_dir
 from airlag.sources.readers import read_flight_legs, read_raw_lines, read_raw_reports, read_table, scan_parquet
-from airlag.sources.sinks import sink_parquet, sink_staged_csv
+from airlag.sources.sinks import sink_parquet, sink_text
 
 _MEASURE_OK = "regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+([.][0-9]+)?')"
 _VALID = {
@@ -51,6 +52,9 @@ def header_lines_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.header_lines_by_file(read_raw_lines(spark, sf_dir))
 
 
+QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no int, reason string, n_fields int"
+QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "reason", "n_fields")
+
 MALFORMED_LINE_QUARANTINE_SQL = """
 WITH h AS (SELECT source_file AS f, value AS header FROM ontime_lines WHERE line_no = 1),
 t AS (SELECT l.*, coalesce(l.value = h.header, false) OR trim(l.value, ' ') = '' AS exempt,
@@ -65,26 +69,21 @@ FROM t WHERE NOT exempt AND (q % 2 = 1 OR nf <> 27)
 """
 
 
-def malformed_line_quarantine(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
-                              partitions: int | None = None) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside raw lines that cannot be split into the 27 report fields, with the reason,
     and stage the well-formed data lines by position.
 
-    Writes `<out>/quarantine` (Parquet) and `<out>/staged` (headerless text); returns the
-    quarantine read back. `partitions` sets the number of staged files; by default they follow
-    the input's splits.
+    The lines are read and classified once, and written in one pass as headerless text, by kind:
+    `<out>/lines/kind=data` holds the staged flights, `<out>/lines/kind=malformed` the quarantine.
+    Returns the quarantine read back.
     """
     out = out_dir or run_dir(spark, "malformed_line_quarantine", sf_dir)
-    classified = Q.classify_lines(read_raw_lines(spark, sf_dir))
-    sink_parquet(Q.malformed_lines(read_raw_lines(spark, sf_dir)), f"{out}/quarantine")
-    data_lines = classified.where(F.col("kind") == "data")
-    sink_staged_csv(type_staged(fields_by_position(data_lines)), f"{out}/staged", partitions=partitions)
-    schema = T.StructType([
-        T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()), T.StructField("reason", T.StringType()),
-        T.StructField("n_fields", T.IntegerType()),
-    ])
-    return scan_parquet(spark, f"{out}/quarantine", schema)
+    classified = Q.classify_lines(read_raw_lines(spark, sf_dir)).where(F.col("kind").isin("data", "malformed"))
+    staged = type_staged(fields_by_position(classified, QUARANTINE_COLUMNS + ("kind",)), QUARANTINE_COLUMNS + ("kind",))
+    text = F.when(F.col("kind") == "data", format_csv_line(STAGED_COLUMNS)).otherwise(format_csv_line(QUARANTINE_COLUMNS))
+    sink_text(staged.select("kind", text.alias("value")), f"{out}/lines", partition_by=["kind"])
+    lines = spark.read.schema("value string, kind string").text(f"{out}/lines").where("kind = 'malformed'")
+    return lines.select(F.from_csv("value", QUARANTINE_SCHEMA, CSV_LINE_OPTIONS).alias("line")).select("line.*")
 
 
 VALIDATE_FLIGHT_RECORDS_SQL = " UNION ALL ".join(

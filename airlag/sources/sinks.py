@@ -46,6 +46,11 @@ def sink_staged_csv(df: DataFrame, path: str, mode: str = "overwrite",
     _spread(df, partitions).write.mode(mode).options(**_TEXT_AS_IS).option("header", "false").csv(path)
 
 
+def sink_text(lines: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+    """Write finished lines: one text column beside those that name the folder."""
+    lines.write.mode(mode).partitionBy(*partition_by).text(path)
+
+
 def sink_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a report as CSV with a header line."""
     df.write.mode(mode).options(**_TEXT_AS_IS).option("header", "true").csv(path)

@@ -17,7 +17,8 @@ fresh run folder, so it never resumes from a checkpoint another run or version l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,12 +52,32 @@ from airlag.streaming.sources import (
 
 AVAILABLE_NOW = {"availableNow": True}
 
+#: Keeps a query's state on disk, and saves changes instead of whole snapshots.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     trigger = AVAILABLE_NOW if trigger is None else trigger
     return writer.trigger(**trigger).start()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for queries started meanwhile: a query keeps those it was started with."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -216,12 +237,15 @@ def run_dedupe_flight_legs(stream: DataFrame, out_dir: str, identity: list[str]
     """Pass each distinct record on once, appending to the Parquet table `<out>/table`.
 
     The query state remembers the identity of every record passed, whatever the distance
-    between repeats; `identity=None` compares whole rows instead.
+    between repeats; `identity=None` compares whole rows instead. As this state grows with the
+    table, it lies on the executors' disks, and each batch saves only what it changed.
     """
     distinct = stream.dropDuplicates(identity) if identity else stream.dropDuplicates()
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir}/checkpoint").option("path", f"{out_dir}/table"))
-    return _finish(_start(writer, trigger), wait)
+    with _settings(stream.sparkSession, DISK_STATE):
+        query = _start(writer, trigger)
+    return _finish(query, wait)
 
 
 def stream_dedupe_flight_legs(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

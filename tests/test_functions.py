@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from airlag.functions import count_fields, format_csv_line, parse_measure, parse_month, quote_count, split_fields
-from airlag.functions.ratios import safe_ratio, zero_ratio
+from airlag.functions.ratios import safe_ratio
 from airlag.operators.charts import preview_rows
 from airlag.operators.layout import layout_summary, spread_rows
 from airlag.operators.reports import departure_stats, top_delayed_carriers
@@ -43,9 +43,8 @@ def test_csv_line_format_keeps_null_positions(spark):
 
 
 def test_ratios(spark):
-    r = spark.range(1).select(safe_ratio(F.lit(1.0), F.lit(0)).alias("a"), zero_ratio(F.lit(1.0), F.lit(0)).alias("b"),
-                              safe_ratio(F.lit(3.0), F.lit(2)).alias("c")).first()
-    assert r.a is None and r.b == 0.0 and r.c == 1.5
+    r = spark.range(1).select(safe_ratio(F.lit(1.0), F.lit(0)).alias("a"), safe_ratio(F.lit(3.0), F.lit(2)).alias("b")).first()
+    assert r.a is None and r.b == 1.5
 
 
 # Hand-checkable staged flights (made-up values): both rule sets on every edge case at once.

@@ -12,7 +12,7 @@ from airlag.plans import pipeline as P
 from airlag.plans import quality as Q
 from airlag.plans import staging as S
 from airlag.schema import REPORT_COLUMNS, REPORT_HEADER, STAGED_COLUMNS, STAGED_POSITIONS
-from airlag.sources.readers import read_raw_lines, scan_csv_dir
+from airlag.sources.readers import read_raw_lines, scan_csv_dir, scan_staged_csv
 from tests.oracle import _norm, assert_same_rows, duck
 
 SQL_CASES = [
@@ -192,3 +192,16 @@ def test_staging_writes_sixteen_files_unless_told_otherwise(spark, sf0001, scrat
         return [f for f in os.listdir(path) if f.startswith("part-")]
 
     assert len(parts(f"{scratch}/default")) == 16 and len(parts(f"{scratch}/four")) == 4
+
+
+def test_lines_are_written_once_by_kind(spark, odd, scratch):
+    from airlag.operators.quality import classify_lines
+    from airlag.operators.staging import fields_by_position, type_staged
+    from airlag.plans.quality import malformed_line_quarantine
+
+    bad = malformed_line_quarantine(spark, odd, out_dir=scratch)
+    kinds = {r["kind"]: r["count"] for r in classify_lines(read_raw_lines(spark, odd)).groupBy("kind").count().collect()}
+    assert bad.count() == kinds["malformed"] > 0
+    good = type_staged(fields_by_position(classify_lines(read_raw_lines(spark, odd)).where("kind = 'data'")))
+    staged = scan_staged_csv(spark, f"{scratch}/lines/kind=data")
+    assert sorted(map(str, staged.collect())) == sorted(map(str, good.collect())) and staged.count() == kinds["data"]
