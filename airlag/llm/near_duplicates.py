@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.llm.components import connected_components, local_forest
-from airlag.llm.tables import crossed_blocks, whole_groups, written
+from airlag.llm.tables import crossed_blocks, rows_among, whole_groups, written
 from airlag.llm.words import mix64, shingle_fingerprints, shingle_sets, text_chunks, word_fingerprints
 
 TREES = 24
@@ -37,8 +37,6 @@ PREFIX = 4  # of them shared by texts that are compared
 REGION_ROWS = 4096
 #: Sketches estimate the similarity with a standard deviation of 0.034 at 0.8.
 ESTIMATE_MARGIN = 0.12
-#: Size of the bitmap that tells which texts are compared: 8 MB, whatever the number of texts.
-FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(29)
 _FACTORS = _random.integers(0, 1 << 31, TREES * VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -178,17 +176,9 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 def shingle_table(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """(id, shingles) of the texts with these ids, from the whole texts, and of a few others.
 
-    Texts never travel: each task looks its ids up in a bitmap of fixed size. The more ids there
-    are, the more other texts pass as well; joins on the id leave them out.
+    Texts never travel.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    bitmaps = (ids.select(bucket.alias("bucket"), bit.alias("bit")).distinct().repartition("bucket")
-               .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    wanted = (texts.withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
-              .where(F.getbit(byte, (bit % 8).cast("int")) == 1))
-    return written(wanted.select("id", "text").mapInArrow(
+    return written(rows_among(texts, ids).select("id", "text").mapInArrow(
         partial(_sets, width=width), "id long, shingles array<long>"), "sets")
 
 

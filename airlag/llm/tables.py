@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from airlag.session import run_dir
 
+#: Size of the bitmap that tells which rows are wanted: 8 MB, whatever their number.
+FILTER_BITS = 1 << 26
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written as Parquet to a new folder under the shared folder, and read back.
@@ -35,6 +38,21 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, per: str | None = None
     return joined.where(place * F.col("_rows") < F.lit(float(limit))).drop("_rows")
 
 
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `id` is in `ids`, and a few others, found without moving any row.
+
+    Each task looks its ids up in a bitmap of fixed size. The more ids there are, the more other
+    rows pass as well; joins on the id leave them out.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = (ids.select(bucket.alias("bucket"), bit.alias("bit")).distinct().repartition("bucket")
+               .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def crossed_blocks(rows: DataFrame, group: str, limit: int) -> DataFrame:
     """`rows` (with id and component) in blocks, so that any two of a group in different components meet in one.
 

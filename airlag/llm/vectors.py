@@ -4,8 +4,12 @@ Filters are directions on the sphere, built as products of small random codes: a
 are code words, one from each code, so billions of filters need only a few hundred words. Every
 vector is decoded to the list of all filters whose direction it exceeds by a threshold, part by
 part, leaving out beginnings that can't reach the threshold any more. Two similar vectors share
-most of their filters, unrelated ones hardly any. Vectors that share a filter are compared
-exactly, which links each group together; then the members of a component are counted exactly.
+most of their filters, unrelated ones hardly any.
+
+Only ids and sketches of 64 bits travel to the filters. Each vector names two likely partners there,
+the nearest and the one of the smallest id; these pairs, compared exactly, join nearly all of each
+group. Whole vectors are then fetched for those that have a likely partner in another component, and
+compared within their filters. At last the links in each component are counted exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlag.llm.components import connected_components, local_forest
-from airlag.llm.tables import crossed_blocks, whole_groups, written
+from airlag.llm.tables import crossed_blocks, rows_among, whole_groups, written
+from airlag.operators.joins import join_small_side
 
 #: Most of the pairs at the least cosine that may share no filter. A pair shares none of one code with a
 #: probability of 0.25 among 10,000 vectors and 0.36 among a million (measured), so these take 5 and 7 codes.
@@ -34,6 +40,10 @@ VECTORS_PER_FILTER = 40  # on average: more vectors get more filters, with small
 LARGEST_CODE = 4096
 BLOCK_ROWS = 1024
 LEAST_COSINE = 0.95
+SKETCH_BITS = 64
+#: Sketches of a pair at the least cosine differ in 6.5 bits on average, in more than this with a probability of 0.0002.
+MOST_UNEQUAL = 16
+PARTNERS = "block long, id long, sketch long, side int, crossed boolean, unequal long, near long, low long"
 
 
 @dataclass(frozen=True)
@@ -87,6 +97,12 @@ def product_codes(vectors: int, dimensions: int) -> list[ProductCode]:
     return [first, *(product_code(vectors, dimensions, seed) for seed in range(1, codes))]
 
 
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """On which side of 64 random planes each vector lies, as the bits of one number."""
+    planes = np.random.default_rng(3).normal(size=(vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)[:, 0]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How vectors are stored as bytes."""
@@ -118,14 +134,49 @@ def _usable(batches: Iterator[pa.RecordBatch], number: str) -> Iterator[pa.Recor
 
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast, layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The filters that each vector passes, numbered across all codes."""
+    """The filters that each vector passes, numbered across all codes, and its sketch."""
     for batch in batches:
         vectors = layout.unit_vectors(batch.column(1))
+        sketch = pa.array(sketches(vectors))
         for number, code in enumerate(shared.value):
             found = [code.filters(vector) * len(shared.value) + number for vector in vectors]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]), pa.int64()),
-                                              batch.column(0).take(rows)], names=["filter", "id"])
+                                              batch.column(0).take(rows), sketch.take(rows)], names=["filter", "id", "sketch"])
+
+
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block whose sketch is close to that of another component there, with two such partners."""
+    for rows in whole_groups(batches):
+        block, ids, sketch, component, side, crossed = (rows[i].to_numpy() for i in range(6))
+        signs = np.unpackbits(sketch.view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32) * 2 - 1
+        unequal, near, low = np.full(len(ids), SKETCH_BITS), ids.copy(), ids.copy()
+        for start, end in pairwise([0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(ids)]):
+            own = slice(start, end)
+            agree = signs[own] @ signs[own].T  # equal bits less unequal ones
+            close = agree >= SKETCH_BITS - 2 * MOST_UNEQUAL
+            if np.count_nonzero(close) == end - start:
+                continue  # each only with itself
+            close &= component[own, None] != component[own]
+            if crossed[start]:
+                close &= side[own, None] != side[own]
+            some = np.flatnonzero(close.any(axis=1))
+            if len(some):
+                agree = np.where(close[some], agree[some], -SKETCH_BITS)
+                unequal[start + some] = (SKETCH_BITS - agree.max(axis=1)) / 2
+                near[start + some] = ids[start + agree.argmax(axis=1)]
+                low[start + some] = ids[start + close[some].argmax(axis=1)]  # ids are in order
+        found = unequal < SKETCH_BITS
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x[found]) for x in (block, ids, sketch, side, crossed, unequal, near, low)],
+            names=["block", "id", "sketch", "side", "crossed", "unequal", "near", "low"])
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The pairs that are similar enough."""
+    for batch in batches:
+        cosines = (layout.unit_vectors(batch["x"]) * layout.unit_vectors(batch["y"])).sum(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(cosines >= LEAST_COSINE))
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -164,9 +215,9 @@ def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Rec
                                          names=["id", "n_links"])
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Sorted blocks, for `_groups`, from rows with the columns block, id, vector, side and crossed."""
-    return (rows.select("block", "id", "vector", "side", "crossed").repartition("block").sortWithinPartitions("block"))
+def _in_blocks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sorted blocks from rows with the columns block, id, side, crossed and the named ones."""
+    return rows.select("block", "id", *columns, "side", "crossed").repartition("block").sortWithinPartitions("block", "id")
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -185,40 +236,56 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     size = usable.agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("vector")).alias("bytes")).first()
     layout = Layout(max(4, (size["bytes"] or 0) // int(number[1])), number)
     shared = spark.sparkContext.broadcast(product_codes(size["n"], layout.dimensions))
-    passed = written(usable.mapInArrow(partial(_decode, shared=shared, layout=layout), "filter long, id long"), "filters")
-    connect = partial(_connect, layout=layout)
-
-    # Every filter's vectors in blocks of bounded size, by chance: this alone joins nearly all of a
-    # large group, which meets in many filters and in other blocks each time.
-    sizes = passed.groupBy("filter").agg(F.count(F.lit(1)).alias("size"))
-    split = F.ceil(F.col("size") / BLOCK_ROWS)
-    blocks = (passed.join(sizes.where("size > 1"), "filter").join(usable, "id")
-              .withColumn("own", F.pmod(F.xxhash64("id", "filter"), split))
-              .withColumn("side", F.lit(0)).withColumn("crossed", F.lit(False)))
-    links = written(_in_blocks(blocks.withColumn("block", F.xxhash64("filter", "own"))).mapInArrow(connect, "a long, b long"),
-                    "links")
+    passed = written(usable.mapInArrow(partial(_decode, shared=shared, layout=layout), "filter long, id long, sketch long"),
+                     "filters")
+
+    # Every filter's vectors in blocks of bounded size, by chance: a large group meets in many
+    # filters and in other blocks each time. Side 1 marks the blocks of crowded filters.
+    crowded = passed.groupBy("filter").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BLOCK_ROWS)
+    crowded = written(crowded.select(F.col("filter").alias("crowded"), F.ceil(F.col("size") / BLOCK_ROWS).alias("split")),
+                      "crowded")
+    place = F.pmod(F.xxhash64("id", "filter"), F.coalesce("split", F.lit(1)))
+    blocks = (join_small_side(passed, crowded, F.col("filter") == F.col("crowded"), "left")
+              .select(F.xxhash64("filter", place).alias("block"), "id", "sketch", F.col("id").alias("component"),
+                      F.col("split").isNotNull().cast("int").alias("side"), F.lit(False).alias("crossed")))
+    likely = written(_in_blocks(blocks, "sketch", "component").mapInArrow(_partners, PARTNERS), "likely")
+    best = likely.groupBy("id").agg(F.min(F.struct("unequal", "near"))["near"].alias("near"), F.min("low").alias("low"))
+    other = best.select("id", F.explode(F.array("near", "low")).alias("other"))
+    pairs = written(other.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "pairs")
+    paired = rows_among(usable, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    links = written(pairs.join(paired.select(F.col("id").alias("a"), F.col("vector").alias("x")), "a")
+                    .join(paired.select(F.col("id").alias("b"), F.col("vector").alias("y")), "b")
+                    .mapInArrow(partial(_confirmed, layout=layout), "a long, b long"), "links")
     groups = connected_components(links)
 
-    # Links across blocks: in a filter of several blocks, whatever lies outside its largest
-    # component is compared with all others, block against block.
-    large = (blocks.where(F.col("size") > BLOCK_ROWS).join(groups, "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    large = written(large.select("filter", "id", "vector", "component"), "large")
-    more = written(_in_blocks(crossed_blocks(large, "filter", BLOCK_ROWS)).mapInArrow(connect, "a long, b long"), "links")
+    # What is still apart: likely partners in different components. In crowded filters, whatever
+    # lies outside the largest component is compared with all others, block against block.
+    component = F.coalesce("component", "id").alias("component")
+    small = likely.where("side = 0").join(groups, "id", "left").select("block", "id", "sketch", component, "side", "crossed")
+    large = join_small_side(passed, crowded, F.col("filter") == F.col("crowded")).join(groups, "id", "left")
+    large = crossed_blocks(written(large.select("filter", "id", "sketch", component), "large"), "filter", BLOCK_ROWS)
+    apart = _in_blocks(small.unionByName(large.drop("filter")), "sketch", "component").mapInArrow(_partners, PARTNERS)
+    apart = written(apart.select("block", "id", "side", "crossed"), "apart")
+    more = written(_in_blocks(apart.join(rows_among(usable, apart.select("id")), "id"), "vector")
+                   .mapInArrow(partial(_connect, layout=layout), "a long, b long"), "links")
     if more.head(1):
         groups = connected_components(links.unionByName(more))
 
-    # All links of a vector lie in its component: count them there, block against block.
+    # All links of a vector lie in its component: count them there, block against block. Two that
+    # form a component have one link each.
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = usable.join(groups, "id").join(sizes, "component").withColumn("side", F.pmod(F.xxhash64("id"), split))
+    groups = written(groups.join(sizes, "component"), "groups")
+    larger, split = groups.where("size > 2"), F.ceil(F.col("size") / BLOCK_ROWS)
+    members = (rows_among(usable, larger.select("id")).join(larger, "id")
+               .withColumn("side", F.pmod(F.xxhash64("id"), split)))
     pairs = (members.withColumn("with", F.explode(F.sequence(F.lit(0), split - 1)))
              .withColumn("crossed", F.col("side") != F.col("with"))
              .withColumn("block", F.xxhash64("component", F.least("side", "with"), F.greatest("side", "with"))))
-    counts = (_in_blocks(pairs).mapInArrow(partial(_count, layout=layout), "id long, n_links long")
+    counts = (_in_blocks(pairs, "vector").mapInArrow(partial(_count, layout=layout), "id long, n_links long")
               .groupBy("id").agg(F.sum("n_links").alias("n_links")))
+    n_links = F.coalesce("n_links", F.when(F.col("size") == 2, 1), F.lit(0)).cast("long").alias("n_links")
     return (given.select("id").join(groups, "id", "left").join(counts, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
+            .select(F.col("id").alias(id_col), n_links, F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 
 

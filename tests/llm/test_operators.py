@@ -313,12 +313,12 @@ def test_members_of_large_groups_meet_in_blocks_of_bounded_size(spark):
 def test_vectors_that_are_close_but_not_linked_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 50)
     compared = []
-    monkeypatch.setattr(vectors, "_in_blocks", lambda rows, place=vectors._in_blocks: compared.append(rows) or place(rows))
+    monkeypatch.setattr(vectors, "_in_blocks", lambda rows, *columns, place=vectors._in_blocks: compared.append(rows) or place(rows, *columns))
     random_ = np.random.default_rng(6)
     points = random_.normal(size=24) + random_.normal(size=(600, 24)) * 0.5  # cosines near 0.8
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     assert vectors.similar_vectors(rows).count() == 600
-    assert len(compared) == 3
+    assert len(compared) == 4
     assert all((rows.groupBy("block").count().agg(F.max("count")).first()[0] or 0) < 200 for rows in compared)
 
 
