@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlag.functions.status import is_cancelled, is_completed
+from airlag.operators.layout import gather_rows
 from airlag.schema import FLIGHT_KEY
 
 #: Keys of each level below all flights, each with those of the level above.
@@ -65,17 +66,17 @@ def forecast_arrivals(flights: DataFrame, model: DataFrame) -> DataFrame:
     return left.select(*flights.columns, (F.col("DEP_DELAY") - F.coalesce(*made_up, "_0")).alias("predicted_arr_delay"))
 
 
-def known_at_departure(flights: DataFrame) -> DataFrame:
+def known_at_departure(flights: DataFrame, tasks: int | None = None) -> DataFrame:
     """For the current version of each flight: its flight number's record as received before it was due to leave.
 
     Of each earlier flight from the same airport the latest record received by then counts, whatever
     corrected it later. Every record is a change to running totals of its flight number (a revision
     takes the older values out again), and every departure reads the totals of its time, so both are put in one order and
-    summed in one window: no flight is paired with the flights before it.
+    summed in one window: no flight is paired with the flights before it. `tasks` share the flight numbers.
     """
     number = [c for c in FLIGHT_KEY if c != "FL_DATE"]
-    records = (flights.select(*FLIGHT_KEY, "SCHED_DEP", "CANCELLED", "ARR_DELAY", "RECEIVED_AT")
-               .dropDuplicates([*FLIGHT_KEY, "RECEIVED_AT"]).repartition(*number))
+    records = flights.select(*FLIGHT_KEY, "SCHED_DEP", "CANCELLED", "ARR_DELAY", "RECEIVED_AT").dropDuplicates([*FLIGHT_KEY, "RECEIVED_AT"])
+    records = gather_rows(records, *number, tasks=tasks)
     versions = Window.partitionBy(*FLIGHT_KEY).orderBy("RECEIVED_AT")
     older = F.lag(F.struct(F.lit(1).alias("n"), "CANCELLED", "ARR_DELAY")).over(versions)
     records = records.withColumn("older", older).withColumn("current", F.lead("RECEIVED_AT").over(versions).isNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.operators.forecast import MODEL_SCHEMA, forecast_arrivals, known_at_departure, learn_time_made_up
+from airlag.operators.layout import tasks_for
 from airlag.operators.versions import latest_per_key
 from airlag.plans.versions import CURRENT_FLIGHT_LEGS_SQL
 from airlag.schema import FLIGHT_KEY
@@ -52,4 +53,5 @@ GROUP BY ALL
 
 def flight_record_at_departure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each flight with the delay record of its flight number as it was known before departure."""
-    return known_at_departure(read_flight_legs(spark, sf_dir))
+    flights = read_flight_legs(spark, sf_dir)
+    return known_at_departure(flights, tasks_for(flights))
