@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,27 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.functions.status import is_completed
+from airlag.operators.layout import gather_rows
 from airlag.schema import DEFAULT_TOP_K
 
 SUBTOTAL_KEYS = {"MONTH": "all_months", "OP_UNIQUE_CARRIER": "all_carriers", "ORIGIN": "all_airports"}
 REDRAWS = 4000
 
 
-def subtotals(flights: DataFrame) -> DataFrame:
+def subtotals(flights: DataFrame, tasks: int | None = None) -> DataFrame:
     """Delay and cancellation figures for every combination of month, carrier and airport, and all their subtotals.
 
     A column that a subtotal runs over is NULL and its flag (`all_months`, ...) true, so that flights
-    without a month stay a group of their own. Flights are first summed per combination and aircraft;
-    the eight groupings and the count of distinct aircraft start from those sums.
+    without a month stay a group of their own. Each aircraft's flights are brought together first, shared
+    among `tasks`. There they are summed per combination, and the sums per grouping, so only
+    figures without aircraft are shuffled again.
     """
     arrived = F.when(is_completed(), F.col("ARR_DELAY"))
     measures = {"n_flights": F.count(F.lit(1)), "delay": F.sum("DEP_DELAY"), "delays": F.count("DEP_DELAY"),
                 "arrival": F.sum(arrived), "arrivals": F.count(arrived), "cancelled": F.sum("CANCELLED")}
     keys = list(SUBTOTAL_KEYS)
-    sums = flights.groupBy(*keys, "TAIL_NUM").agg(*[m.alias(name) for name, m in measures.items()])
-    subsets = [[*some, "TAIL_NUM"] for size in range(len(keys) + 1) for some in combinations(keys, size)]
-    outside = [F.grouping(key).cast("boolean").alias(flag) for key, flag in SUBTOTAL_KEYS.items()]
-    per_aircraft = sums.groupingSets(subsets, *keys, "TAIL_NUM").agg(*outside, *[F.sum(name).alias(name) for name in measures])
+    used = flights.select(*keys, "TAIL_NUM", "DEP_DELAY", "ARR_DELAY", "CANCELLED", "DIVERTED")
+    sums = gather_rows(used, "TAIL_NUM", tasks=tasks).groupBy(*keys, "TAIL_NUM").agg(*[m.alias(name) for name, m in measures.items()])
+    groupings = F.array(*[
+        F.struct(*[F.lit(over).alias(flag) for over, flag in zip(outside, SUBTOTAL_KEYS.values())],
+                 *[F.when(F.lit(not over), F.col(key)).alias(key) for over, key in zip(outside, keys)])
+        for outside in product((False, True), repeat=len(keys))])
+    per_aircraft = sums.select("TAIL_NUM", *measures, F.inline(groupings)).groupBy(*SUBTOTAL_KEYS.values(), *keys, "TAIL_NUM").agg(
+        *[F.sum(name).alias(name) for name in measures])
     totals = per_aircraft.groupBy(*SUBTOTAL_KEYS.values(), *keys).agg(
         F.count("TAIL_NUM").alias("n_aircraft"), *[F.sum(name).alias(name) for name in measures])
     return totals.select(
