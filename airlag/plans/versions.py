@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlag.functions.status import is_cancelled
+from airlag.operators.layout import tasks_for
 from airlag.operators.reports import departure_stats, top_delayed_carriers as top_delayed
 from airlag.operators.versions import dedupe_rows, late_receipts, latest_per_key, revision_audit as audit
 from airlag.plans.current_table import merge_into_current, read_current
@@ -134,7 +135,8 @@ FROM d GROUP BY {_KEY} HAVING count(*) >= 2
 def revision_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every flight revised after its first delivery, with first and latest arrival delay and
     cancelled flag."""
-    return audit(read_flight_legs(spark, sf_dir))
+    flights = read_flight_legs(spark, sf_dir)
+    return audit(flights, tasks=tasks_for(flights))
 
 
 TAIL_DAILY_LEGS_SQL = f"""

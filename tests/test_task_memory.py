@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airlag.operators import layout
-from airlag.plans import forecast, insights
+from airlag.plans import forecast, insights, versions
 from airlag.schema import FLIGHT_LEG_SCHEMA
 from tests.oracle import TABLES, assert_same_rows
 from tests.test_plans import plan
@@ -36,6 +36,7 @@ def folder(spark, scratch):
 @pytest.mark.parametrize("job,sql", [
     (forecast.flight_record_at_departure, forecast.FLIGHT_RECORD_AT_DEPARTURE_SQL),
     (insights.delay_subtotals, insights.DELAY_SUBTOTALS_SQL),
+    (versions.revision_audit, versions.REVISION_AUDIT_SQL),
 ])
 def test_more_flights_get_more_tasks(spark, folder, monkeypatch, job, sql):
     monkeypatch.setattr(layout, "ROWS_A_TASK", 20)
